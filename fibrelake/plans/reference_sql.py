@@ -55,3 +55,39 @@ cal AS (SELECT * FROM cur WHERE ano IS NOT NULL AND mes BETWEEN 1 AND 12)"""
 def with_silver(body: str) -> str:
     """A statement over the silver CTEs."""
     return f"WITH {SILVER_CTES}\n{body}"
+
+# Gold CTEs over ``silver`` (every landed row): the four dimensions and the
+# fact as built. DuckDB has no Spark hash, so the technology key is stood in
+# by the list of the tuple's non-NULL values, which matches exactly when
+# Spark's NULL-skipping hash does (barring 32-bit collisions); columns that
+# show the hash value itself are left out of these statements.
+GOLD_CTES = """
+dim_tempo AS (
+  SELECT ano, mes, ceil(mes / 3)::BIGINT AS trimestre, ceil(mes / 6)::BIGINT AS semestre,
+         TRY_CAST(ano::VARCHAR || lpad(mes::VARCHAR, 2, '0') AS INTEGER) AS sk_tempo
+  FROM (SELECT DISTINCT ano, mes FROM silver WHERE ano IS NOT NULL AND mes IS NOT NULL)),
+dim_geo AS (SELECT DISTINCT codigo_ibge, municipio, uf, regiao FROM silver WHERE uf IS NOT NULL),
+dim_empresa AS (
+  SELECT DISTINCT cnpj, empresa, grupo_economico, porte_prestadora FROM silver WHERE cnpj IS NOT NULL),
+dim_tec AS (
+  SELECT DISTINCT tecnologia, meio_de_acesso, faixa_velocidade,
+         list_filter([tecnologia, meio_de_acesso, faixa_velocidade], lambda x: x IS NOT NULL) AS tk
+  FROM silver WHERE tecnologia IS NOT NULL),
+grp AS (
+  SELECT ano, mes, codigo_ibge, uf, regiao, cnpj, empresa, grupo_economico, porte_prestadora,
+         tecnologia, meio_de_acesso, faixa_velocidade, tipo_pessoa, tipo_produto,
+         sum(acessos)::BIGINT AS total_acessos,
+         TRY_CAST(ano::VARCHAR || lpad(mes::VARCHAR, 2, '0') AS INTEGER) AS sk_tempo,
+         list_filter([tecnologia, meio_de_acesso, faixa_velocidade], lambda x: x IS NOT NULL) AS tk
+  FROM silver GROUP BY ALL),
+fato_acessos AS (
+  SELECT g.sk_tempo, g.codigo_ibge, g.cnpj, g.tk, g.tipo_pessoa, g.tipo_produto, g.total_acessos
+  FROM grp g JOIN dim_tempo t ON t.sk_tempo = g.sk_tempo
+             JOIN dim_geo ge ON ge.codigo_ibge = g.codigo_ibge
+             JOIN dim_empresa e ON e.cnpj = g.cnpj
+             JOIN dim_tec k ON k.tk = g.tk)"""
+
+
+def with_gold(body: str) -> str:
+    """A statement over the silver and gold CTEs."""
+    return f"WITH {SILVER_CTES},\n{GOLD_CTES}\n{body}"
