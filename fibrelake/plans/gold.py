@@ -324,3 +324,8 @@ def run_municipalities_without_facts(spark: SparkSession, data_dir: str) -> Data
 
 def run_provider_totals_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_gold(spark, data_dir, PROVIDER_TOTALS_BY_NAME_STATEMENT)
+
+
+LIST_TABLES_SQL = """
+SELECT * FROM (VALUES ('dim_tempo'), ('dim_geo'), ('dim_empresa'), ('dim_tecnologia'), ('fato_acessos'))
+  AS t(table_name)"""
