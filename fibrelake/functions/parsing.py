@@ -30,11 +30,15 @@ def parse_int_lenient(c: Column | str) -> Column:
     surrounding spaces and control characters are ignored. Exponents,
     thousands separators, junk and values beyond 32 bits give NULL.
     """
-    trimmed = F.regexp_replace(_col(c), rf"^{_EDGE}+|{_EDGE}+$", "")
+    c = _col(c)
+    trimmed = F.regexp_replace(c, rf"^{_EDGE}+|{_EDGE}+$", "")
     # Keep the sign and the integer digits, with a leading zero so that an
     # empty integer part (".5") still reads as a number.
     integral = F.regexp_replace(trimmed, r"^([+-]?)(\d*).*$", "$10$2")
-    return F.when(trimmed.rlike(_INT_TEXT), integral.try_cast("int"))
+    lenient = F.when(trimmed.rlike(_INT_TEXT), integral.try_cast("int"))
+    # Plain integers take the cast alone; the patterns only run for the few
+    # values it rejects. Both paths agree on every value the cast accepts.
+    return F.coalesce(c.try_cast("int"), lenient)
 
 
 def parse_decimal_comma(c: Column | str) -> Column:
