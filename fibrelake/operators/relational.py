@@ -26,6 +26,23 @@ def bounded_broadcast(
     return F.broadcast(df) if rows <= max_rows else df
 
 
+# Largest side, in rows, that is brought to the driver and shipped to the
+# tasks as local data (one job instead of a count plus a broadcast).
+LOCAL_ROW_LIMIT = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> DataFrame:
+    """``df`` as a broadcast local table when it has at most ``max_rows`` rows.
+
+    The rows are computed once; beyond the bound ``df`` is returned as it is,
+    unmarked, and joins with it are planned as shuffles.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pick and order columns."""
     return df.select(*columns)

@@ -24,7 +24,7 @@ from fibrelake.functions import (
     semester_of_month,
     surrogate_key,
 )
-from fibrelake.operators.relational import bounded_broadcast
+from fibrelake.operators.relational import bounded_broadcast, small_side
 from fibrelake.operators.star import (
     DimensionSpec,
     FactSpec,
@@ -70,11 +70,11 @@ def latest_landings(rows: DataFrame) -> DataFrame:
 def current_landing(rows: DataFrame) -> DataFrame:
     """Rows of the newest landing of their file; earlier landings drop out.
 
-    The newest landings form a table with one row per file. It is broadcast
-    after a size check, so the semi join never shuffles the rows: a
-    shuffle keyed by file would put each whole file in one task.
+    The newest landings form a table with one row per file. Within its
+    size bound it is shipped to every task, so the semi join never shuffles
+    the rows: a shuffle keyed by file would put each whole file in one task.
     """
-    latest = bounded_broadcast(latest_landings(rows))
+    latest = small_side(latest_landings(rows))
     return rows.join(latest, ["source_file", "loaded_at"], "left_semi")
 
 
@@ -214,19 +214,16 @@ def build_star(
     """
     dims = build_dimensions(silver_rows)
     counts: dict[str, int] = {}
+    spark = silver_rows.sparkSession
     if gold_path is not None:
-        spark = silver_rows.sparkSession
         for name, df in list(dims.items()):
-            write_table(df, f"{gold_path}/{name}")
+            counts[name] = write_table(df, f"{gold_path}/{name}")
             dims[name] = read_table(spark, f"{gold_path}/{name}")
-            counts[name] = dims[name].count()
     fact = build_fact(silver_rows, dims, fan_out, counts or None)
     tables = dict(dims)
     if gold_path is not None:
-        spark = silver_rows.sparkSession
-        write_table(fact, f"{gold_path}/{FACT_NAME}")
+        counts[FACT_NAME] = write_table(fact, f"{gold_path}/{FACT_NAME}")
         fact = read_table(spark, f"{gold_path}/{FACT_NAME}")
-        counts[FACT_NAME] = fact.count()
     tables[FACT_NAME] = fact
     return Star(tables, counts)
 

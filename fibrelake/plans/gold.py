@@ -84,8 +84,7 @@ def run_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for spec in DIMENSIONS:
         path = storage.join(gold, spec.name)
-        write_table(dims[spec.name], path)
-        counts.append((spec.name, read_table(spark, path).count()))
+        counts.append((spec.name, write_table(dims[spec.name], path)))
     return row_counts(spark, counts)
 
 

@@ -57,10 +57,8 @@ def row_counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 
 def write_silver(lake: Lake, bronze: DataFrame) -> tuple[DataFrame, int]:
     """Type bronze into the silver table; returns it read back and its rows."""
-    spark = bronze.sparkSession
-    write_table(silver(bronze), lake.silver, lake.fmt)
-    table = read_table(spark, lake.silver, lake.fmt)
-    return table, table.count()
+    rows = write_table(silver(bronze), lake.silver, lake.fmt)
+    return read_table(bronze.sparkSession, lake.silver, lake.fmt), rows
 
 
 def write_gold(lake: Lake, silver_rows: DataFrame) -> Star:

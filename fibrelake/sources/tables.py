@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fibrelake.sources import storage
 
@@ -41,25 +42,27 @@ def write_table(
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
-) -> str:
+) -> int:
     """Replace the table at ``path`` with ``df``, data and schema.
 
-    Returns the folder of the new version.
+    Returns the number of rows written, observed during the write itself.
     """
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if fmt == "delta":
-        writer = df.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
+        writer = observed.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return path
+        return observation.get["rows"]
     version = storage.unique_name(_VERSION_PREFIX)
     target = storage.join(path, version)
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = observed.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
     storage.write_text_atomic(storage.join(path, POINTER), version)
-    return target
+    return observation.get["rows"]
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
