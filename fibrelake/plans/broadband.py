@@ -8,6 +8,7 @@ the monthly grain of the published records.
 
 from __future__ import annotations
 
+import concurrent.futures
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,8 +217,12 @@ def build_star(
     counts: dict[str, int] = {}
     spark = silver_rows.sparkSession
     if gold_path is not None:
-        for name, df in list(dims.items()):
-            counts[name] = write_table(df, f"{gold_path}/{name}")
+        # The four dimension jobs are independent; submitted together they
+        # share the executors instead of running one after another.
+        with concurrent.futures.ThreadPoolExecutor(max_workers=len(dims)) as pool:
+            written = pool.map(lambda item: (item[0], write_table(item[1], f"{gold_path}/{item[0]}")), dims.items())
+            counts.update(dict(written))
+        for name in dims:
             dims[name] = read_table(spark, f"{gold_path}/{name}")
     fact = build_fact(silver_rows, dims, fan_out, counts or None)
     tables = dict(dims)

@@ -378,17 +378,18 @@ def run_municipality_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_providers_per_state(current: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest providers of each known state in the latest month.
 
-    The latest month is one scalar over all qualifying rows, evaluated as a
-    scalar subquery, and the ranking window only sees the per-provider sums
-    of that one month.
+    Sums per state, provider and month are taken first; the latest month is
+    a scalar subquery over them, and the ranking window only sees the
+    per-provider sums of that one month.
     """
     rows = known_states(current).where(F.col("cnpj").isNotNull())
-    period = period_number("ano", "mes")
-    latest = rows.select(F.max(period)).scalar()
-    month = rows.where(period == latest)
-    per_provider = month.groupBy("uf", "cnpj", "ano", "mes").agg(
+    per_month = rows.groupBy("uf", "cnpj", "ano", "mes").agg(
         sum_or_zero("acessos").alias("subscriptions")
     )
+    # The scalar reads the same aggregated exchange as the main plan.
+    period = period_number("ano", "mes")
+    latest = per_month.select(F.max(period)).scalar()
+    per_provider = per_month.where(period == latest)
     ranked = top_k_per_group(
         per_provider, ["uf"], [F.col("subscriptions").desc(), F.col("cnpj").asc()], k
     )
@@ -447,16 +448,18 @@ def run_approx_active_providers_by_state(spark: SparkSession, data_dir: str) ->
 def provider_growth_leaders(current: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` providers with the largest gain over the last twelve months.
 
-    One pass sums each provider's subscriptions in the latest month ``L``
-    and in the month a year before; the ranking is a global top-k.
+    Sums per provider and month are taken once; the latest month ``L`` is a
+    scalar over them, each provider's sums in ``L`` and the month a year
+    before are picked from them, and the ranking is a global top-k.
     """
     rows = current.where(F.col("cnpj").isNotNull())
-    period = period_number("ano", "mes")
-    latest = rows.select(F.max(period)).scalar()
-    acessos = F.coalesce(F.col("acessos"), F.lit(0))
-    per_provider = rows.groupBy("cnpj").agg(
-        F.sum(F.when(period == latest, acessos).otherwise(0)).alias("latest"),
-        F.sum(F.when(period == latest - 100, acessos).otherwise(0)).alias("year_before"),
+    per_month = rows.groupBy("cnpj", period_number("ano", "mes").alias("_p")).agg(
+        sum_or_zero("acessos").alias("_s")
+    )
+    latest = per_month.select(F.max("_p")).scalar()
+    per_provider = per_month.groupBy("cnpj").agg(
+        F.sum(F.when(F.col("_p") == latest, F.col("_s")).otherwise(0)).alias("latest"),
+        F.sum(F.when(F.col("_p") == latest - 100, F.col("_s")).otherwise(0)).alias("year_before"),
     ).withColumn("net_adds", F.col("latest") - F.col("year_before"))
     ranked = top_k(per_provider, [F.col("net_adds").desc(), F.col("cnpj").asc()], k)
     return ranked.select(
