@@ -522,3 +522,71 @@ SELECT *, last_fiber_share - first_fiber_share AS change FROM s""")
 
 def run_technology_migration_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return technology_migration_by_provider(read_current(spark, data_dir))
+
+
+# ------------------------------------------------------------ coverage
+
+
+def fiber_coverage_gaps(current: DataFrame) -> DataFrame:
+    """Per known state and month: municipalities served, those with fibre, and the gap.
+
+    A municipality counts as served when it has subscriptions that month,
+    and as fibre-served when some of them are over fibre.
+    """
+    acessos = F.coalesce(F.col("acessos"), F.lit(0))
+    per_code = (
+        known_states(current).where(F.col("codigo_ibge").isNotNull())
+        .groupBy("uf", "ano", "mes", "codigo_ibge")
+        .agg(
+            F.sum(acessos).alias("_total"),
+            F.sum(F.when(F.col("meio_de_acesso") == FIBRE_MEDIUM, acessos).otherwise(0)).alias("_fiber"),
+        )
+    )
+    per_state = per_code.groupBy("uf", "ano", "mes").agg(
+        F.count_if(F.col("_total") > 0).alias("served"),
+        F.count_if(F.col("_fiber") > 0).alias("with_fiber"),
+    )
+    return per_state.withColumn("without_fiber", F.col("served") - F.col("with_fiber"))
+
+
+FIBER_COVERAGE_GAPS_SQL = with_silver(""",
+c AS (SELECT uf, ano, mes, codigo_ibge, sum(coalesce(acessos, 0)) AS t,
+             sum(CASE WHEN meio_de_acesso = 'Fibra' THEN coalesce(acessos, 0) ELSE 0 END) AS f
+      FROM cal WHERE regiao IS NOT NULL AND codigo_ibge IS NOT NULL GROUP BY ALL)
+SELECT uf, ano, mes, count(*) FILTER (WHERE t > 0) AS served, count(*) FILTER (WHERE f > 0) AS with_fiber,
+       count(*) FILTER (WHERE t > 0) - count(*) FILTER (WHERE f > 0) AS without_fiber
+FROM c GROUP BY uf, ano, mes""")
+
+
+def run_fiber_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fiber_coverage_gaps(read_current(spark, data_dir))
+
+
+def technology_net_adds(current: DataFrame) -> DataFrame:
+    """National subscriptions per technology (as given) and month, with the change from the month before."""
+    monthly = (
+        current.groupBy("tecnologia", "ano", "mes")
+        .agg(sum_or_zero("acessos").alias("subscriptions"))
+        .withColumn("_m", month_index("ano", "mes"))
+    )
+    prev = monthly.select(
+        F.col("tecnologia").alias("_t"), (F.col("_m") + 1).alias("_pm"),
+        F.col("subscriptions").alias("prev_subscriptions"),
+    )
+    cond = F.col("tecnologia").eqNullSafe(F.col("_t")) & (F.col("_m") == F.col("_pm"))
+    return monthly.join(prev, cond, "left").select(
+        "tecnologia", "ano", "mes", "subscriptions", "prev_subscriptions",
+        (F.col("subscriptions") - F.col("prev_subscriptions")).alias("net_adds"),
+    )
+
+
+TECHNOLOGY_NET_ADDS_SQL = with_silver(""",
+m AS (SELECT tecnologia, ano, mes, sum(coalesce(acessos, 0))::BIGINT AS subscriptions, ano * 12 + mes AS k
+      FROM cal GROUP BY tecnologia, ano, mes)
+SELECT a.tecnologia, a.ano, a.mes, a.subscriptions, b.subscriptions AS prev_subscriptions,
+       a.subscriptions - b.subscriptions AS net_adds
+FROM m a LEFT JOIN m b ON a.tecnologia IS NOT DISTINCT FROM b.tecnologia AND b.k = a.k - 1""")
+
+
+def run_technology_net_adds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return technology_net_adds(read_current(spark, data_dir))

@@ -23,6 +23,8 @@ CASES = {
     "top_providers_per_state": (market.run_top_providers_per_state, market.TOP_PROVIDERS_PER_STATE_SQL),
     "monthly_active_providers": (market.run_monthly_active_providers, market.MONTHLY_ACTIVE_PROVIDERS_SQL),
     "provider_growth_leaders": (market.run_provider_growth_leaders, market.PROVIDER_GROWTH_LEADERS_SQL),
+    "fiber_coverage_gaps": (market.run_fiber_coverage_gaps, market.FIBER_COVERAGE_GAPS_SQL),
+    "technology_net_adds": (market.run_technology_net_adds, market.TECHNOLOGY_NET_ADDS_SQL),
     "technology_migration_by_provider": (
         market.run_technology_migration_by_provider, market.TECHNOLOGY_MIGRATION_BY_PROVIDER_SQL,
     ),
