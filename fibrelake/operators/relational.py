@@ -101,3 +101,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") ->
 def sum_or_zero(c: str) -> Column:
     """Sum with NULL counted as 0 (so an all-NULL group sums to 0)."""
     return F.sum(F.coalesce(F.col(c), F.lit(0)))
+
+
+def lookup_table(spark, pairs, key: str, value: str) -> DataFrame:
+    """A literal mapping as a two-column relation."""
+    return spark.createDataFrame(list(pairs), f"{key} string, {value} string")
+
+
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Add the lookup's columns by exact match on ``on``; unmatched rows keep NULLs.
+
+    The lookup side is broadcast after a row-count check, so the rows being
+    enriched are never shuffled for a small table; a large lookup falls back
+    to a shuffle join.
+    """
+    return df.join(bounded_broadcast(lookup), on, how)
