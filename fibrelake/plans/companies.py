@@ -10,7 +10,7 @@ from fibrelake.operators.graph import connected_components
 from fibrelake.operators.history import as_of_join, dominant_attributes, scd2_merge, scd2_versions
 from fibrelake.operators.relational import bounded_broadcast
 from fibrelake.plans.broadband import in_calendar, read_landed_rows, silver_current
-from fibrelake.plans.reference_sql import with_silver
+from fibrelake.plans.expected_sql import with_silver
 from fibrelake.sources import storage
 from fibrelake.sources.tables import read_table, write_table
 

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL used to test the Spark jobs.
+"""Shared pieces of the DuckDB statements that state what the Spark jobs return.
 
-Each query module keeps its own reference statement beside its code; the
+Each query module keeps its own expected-result statement beside its code; the
 statements read the published tables as views under their own names
 (``acessos_rows``, ``zip_members``, ...) and share the silver definitions
 below, written independently of the Spark expressions.

@@ -26,7 +26,7 @@ from fibrelake.plans.broadband import (
     silver,
 )
 from fibrelake.plans.lake import Lake, row_counts, write_gold, write_silver
-from fibrelake.plans.reference_sql import with_gold, with_silver
+from fibrelake.plans.expected_sql import with_gold, with_silver
 from fibrelake.plans.service import (
     list_tables,
     result_records,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fibrelake.functions import month_index, period_number, quarter_of_month
 from fibrelake.operators.relational import sum_or_zero, top_k, top_k_per_group, with_share
 from fibrelake.plans.broadband import read_current
-from fibrelake.plans.reference_sql import with_silver
+from fibrelake.plans.expected_sql import with_silver
 
 # ------------------------------------------------------------ state totals
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fibrelake.operators.relational import sum_or_zero
 from fibrelake.operators.trend import forecast_steps, linear_trend
 from fibrelake.plans.broadband import read_current
-from fibrelake.plans.reference_sql import with_silver
+from fibrelake.plans.expected_sql import with_silver
 
 # Month index origin of the trend: January 2022 is t = 0.
 TREND_ORIGIN_YEAR = 2022

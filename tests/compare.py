@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference statements."""
+"""Comparison of Spark results with DuckDB expected-result statements."""
 
 from __future__ import annotations
 

@@ -18,7 +18,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     run, sql = CASES[name]
     assert assert_same(run(spark, data_dir), data_dir, sql) > 0

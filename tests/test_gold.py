@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fibrelake.plans import gold
-from fibrelake.plans.reference_sql import with_gold
+from fibrelake.plans.expected_sql import with_gold
 from tests.compare import assert_same, duck_rows
 
 CASES = {
@@ -25,7 +25,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["odd", "sf001"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_expected_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     run, sql = CASES[name]
     assert assert_same(run(spark, data_dir), data_dir, sql) > 0
