@@ -79,3 +79,29 @@ def test_service_lists_previews_and_records(spark, sf0001):
     flagship = gold.run_sql_query(spark, sf0001).count()
     assert len(records) == flagship
     assert all(r.record.startswith('{"regiao":') and '"total":' in r.record for r in records)
+
+
+def test_top_fact_rows_match_a_full_sort(spark, odd):
+    fact = gold.run_fact_table(spark, odd).collect()
+
+    def text(v):
+        return (v is not None, v if v is not None else "")
+
+    def order(r):
+        return (
+            r.total_acessos is None, -(r.total_acessos or 0),
+            (r.sk_tempo is not None, r.sk_tempo or 0), text(r.codigo_ibge), text(r.cnpj),
+            (r.sk_tecnologia is not None, r.sk_tecnologia or 0), text(r.tipo_pessoa), text(r.tipo_produto),
+        )
+
+    want = [tuple(r) for r in sorted(fact, key=order)[:10]]
+    got = gold.run_top_fact_rows(spark, odd).orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, len(want) + 1))
+    assert [tuple(r)[1:] for r in got] == want
+
+
+def test_result_records_write_non_ascii_as_is(spark):
+    from fibrelake.plans.service import result_records
+
+    df = spark.sql("SELECT 'São Paulo \"x\"' AS regiao, 2024 AS ano, CAST(NULL AS BIGINT) AS total")
+    assert [r.record for r in result_records(df).collect()] == ['{"regiao":"São Paulo \\"x\\"","ano":2024,"total":null}']
