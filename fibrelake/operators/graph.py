@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibrelake.operators.relational import bounded_broadcast
+from fibrelake.sources.storage import checkpoint_root
 
 
 def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -26,6 +27,7 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     ``memberships`` has columns ``node`` and ``hub`` (strings); a node with
     no hub is its own component only if listed with a hub of its own.
     """
+    checkpoint_root(memberships.sparkSession)
     edges = memberships.select("node", "hub").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):

@@ -83,15 +83,13 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def workspace(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's intermediate tables and files.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
-    It lives under the shared folder named by ``spark.checkpoint.dir`` (or
-    the context's checkpoint directory), so every executor can read what
-    another wrote and lost executors can be replaced. On a local master
-    with neither set, a new temporary folder is made and registered as the
-    checkpoint directory; on a cluster that is an error, since a
-    machine-local folder is not visible to other hosts.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint
+    directory. On a local master with neither set, a new temporary folder is
+    made and registered as the checkpoint directory; on a cluster that is an
+    error, since a machine-local folder is not visible to other hosts.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -106,7 +104,21 @@ def workspace(spark: SparkSession, purpose: str) -> str:
                 "spark.checkpoint.dir must name a shared folder for intermediate tables"
             )
         base = tempfile.mkdtemp(prefix="fibrelake-")
-        spark.sparkContext.setCheckpointDir(base)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+    except Exception:
+        pass
+    return base
+
+
+def workspace(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's intermediate tables and files.
+
+    It lives under ``checkpoint_root``, so every executor can read what
+    another wrote and lost executors can be replaced.
+    """
+    base = checkpoint_root(spark)
     path = join(base, "fibrelake", unique_name(f"{purpose}-"))
     make_dirs(path)
     return path
