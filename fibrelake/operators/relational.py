@@ -43,6 +43,18 @@ def small_side(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
+def materialized_side(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> DataFrame:
+    """``df`` computed now: shipped as local data when small, else checkpointed.
+
+    Either way the result no longer reads its inputs, so a write may
+    replace partitions of a table the side was computed from.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df.checkpoint()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pick and order columns."""
     return df.select(*columns)
