@@ -175,3 +175,52 @@ def test_workspace_is_under_the_checkpoint_folder(spark):
     base = spark.conf.get("spark.checkpoint.dir")
     a, b = storage.workspace(spark, "x"), storage.workspace(spark, "x")
     assert a != b and a.startswith(base) and os.path.isdir(a)
+
+
+class _StubConf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _StubContext:
+    def getCheckpointDir(self):
+        return None
+
+
+class _StubSession:
+    def __init__(self, master):
+        self.conf = _StubConf({"spark.master": master})
+        self.sparkContext = _StubContext()
+
+
+def test_no_local_fallback_on_a_cluster():
+    with pytest.raises(RuntimeError):
+        storage.checkpoint_root(_StubSession("spark://cluster:7077"))
+
+
+def test_hot_provider_is_combined_before_the_shuffle(spark):
+    # Made-up landing where one tax ID holds a third of all rows.
+    rows = []
+    for i in range(3000):
+        cnpj = "00000000000001" if i % 3 == 0 else f"{i:014d}"
+        rows.append(("2024", str(1 + i % 12), "G", "E", cnpj, "Grande", "SP", "Cidade",
+                     str(3500000 + i % 50), "Alta", "10", "FTTH", "Fibra", "PF", "Internet", str(i % 7),
+                     "Acessos_Banda_Larga_Fixa_2024.csv"))
+    schema = ", ".join(f"{c} string" for c in broadband.RAW_COLUMNS) + ", source_file string"
+    raw = spark.createDataFrame(rows, schema).withColumn(
+        "loaded_at", F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    )
+    current = broadband.in_calendar(broadband.silver_current(raw))
+    out = market.state_month_totals(current)
+    plan = _plan(out)
+    assert plan.index("partial_") > plan.index("Exchange")
+    got = {(r.ano, r.mes): (r.subscriptions, r.providers) for r in out.collect()}
+    want = {}
+    for r in rows:
+        key = (2024, int(r[1]))
+        subs, cnpjs = want.get(key, (0, set()))
+        want[key] = (subs + int(r[15]), cnpjs | {r[4]})
+    assert got == {k: (s, len(c)) for k, (s, c) in want.items()}
