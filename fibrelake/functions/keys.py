@@ -50,8 +50,17 @@ def surrogate_key(*cols: Column | str) -> Column:
     absolute value is taken, except that the minimum int is passed through
     unchanged, as a non-ANSI ``abs`` would.
     """
-    h = F.hash(*[_col(c) for c in cols])
-    return F.when(h == F.lit(_INT_MIN), h).otherwise(F.abs(h))
+    return abs_keep_min(F.hash(*[_col(c) for c in cols]))
+
+
+def abs_keep_min(c: Column | str) -> Column:
+    """Absolute value of an int, passing the minimum int through unchanged.
+
+    ``abs(-2147483648)`` has no int result: a non-ANSI ``abs`` returns the
+    value itself and an ANSI one fails; this gives the former either way.
+    """
+    c = _col(c)
+    return F.when(c == F.lit(_INT_MIN), c).otherwise(F.abs(c))
 
 
 def round_measure(c: Column | str) -> Column:

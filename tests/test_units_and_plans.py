@@ -224,3 +224,17 @@ def test_hot_provider_is_combined_before_the_shuffle(spark):
         subs, cnpjs = want.get(key, (0, set()))
         want[key] = (subs + int(r[15]), cnpjs | {r[4]})
     assert got == {k: (s, len(c)) for k, (s, c) in want.items()}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_minimum_int_key_passes_through(spark, ansi):
+    from fibrelake.functions.keys import abs_keep_min
+
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        got = [r[0] for r in spark.createDataFrame(
+            [(-2147483648,), (-5,), (7,), (None,)], "h int"
+        ).select(abs_keep_min("h")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got == [-2147483648, 5, 7, None]
