@@ -16,10 +16,16 @@ from fibrelake.llm.tables import read_documents, stored
 from fibrelake.llm.tokens import vocabulary_folder, word_pieces
 from fibrelake.llm.words import utf8, windows, word_hashes
 
-# A measure is rejected this many interquartile ranges outside its quartiles.
-BAND_WIDTH = 4.0
-# Narrowest band, for languages whose documents hardly differ.
-LEAST_RANGE = {"chars_per_token": 0.15, "byte_share": 0.02, "token_entropy": 0.5}
+# How far a measure may lie below and above its language's median, in
+# interquartile ranges, and the narrowest range, for languages whose documents
+# hardly differ. Texts of fewer than STEADY_WORDS words vary more, so their
+# bands widen with the square root of what is missing.
+BANDS = {
+    "chars_per_token": (4.5, 4.5, 0.01),
+    "byte_share": (4.5, 4.5, 0.02),
+    "token_entropy": (2.0, 4.5, 0.1),
+}
+STEADY_WORDS = 200
 MIN_WORDS = 50
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(set(range(256)) - set(_SYMBOLS))
@@ -83,8 +89,8 @@ def fertility_rules(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
 
     Returns ``doc_id``, ``lang``, the measures, ``base_failed`` (under 50
     words, or more than half of the words inside repeated three-word windows)
-    and ``kept``. Bands are the quartiles over all documents of the language
-    that pass the base rules, widened by ``BAND_WIDTH`` times their distance.
+    and ``kept``. Bands lie around the median of all documents of the language
+    that pass the base rules, widened as ``BANDS`` says.
     A null language is a group of its own and a null text counts as empty:
     its token measures are null and it fails the base rules. Other columns
     are left out.
@@ -105,25 +111,18 @@ def fertility_rules(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
             (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         )
     )
-    quartiles = {m: F.percentile_approx(m, [0.25, 0.75], 1000).alias(m) for m in LEAST_RANGE}
-    bands = rows.where(~F.col("base_failed")).groupBy("lang").agg(*quartiles.values())
-    bands = bands.select(
-        F.col("lang").alias("band_lang"),
-        *[
-            F.struct(
-                (F.col(m)[0] - BAND_WIDTH * F.greatest(F.col(m)[1] - F.col(m)[0], F.lit(least))).alias("low"),
-                (F.col(m)[1] + BAND_WIDTH * F.greatest(F.col(m)[1] - F.col(m)[0], F.lit(least))).alias("high"),
-            ).alias(f"{m}_band")
-            for m, least in LEAST_RANGE.items()
-        ],
-    )
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_quartiles") for m in BANDS]
+    usual = rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("usual_lang")).agg(*quartiles)
+    stretch = F.sqrt(STEADY_WORDS / F.least(F.greatest("n_words", F.lit(1)), F.lit(STEADY_WORDS)))
     inside = F.lit(True)
-    for m in LEAST_RANGE:
-        inside &= F.coalesce(F.col(m).between(F.col(f"{m}_band.low"), F.col(f"{m}_band.high")), F.lit(True))
+    for m, (below, above, least) in BANDS.items():
+        low, middle, high = (F.col(f"{m}_quartiles")[i] for i in range(3))
+        spread = F.greatest(high - low, F.lit(least)) * stretch
+        inside &= F.coalesce(F.col(m).between(middle - below * spread, middle + above * spread), F.lit(True))
     return (
-        rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+        rows.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
         .withColumn("kept", ~F.col("base_failed") & inside)
-        .drop("band_lang", *[f"{m}_band" for m in LEAST_RANGE])
+        .select(*rows.columns, "kept")
     )
 
 

@@ -24,10 +24,10 @@ from fibrelake.llm.tokens import byte_pairs, vocabulary_folder
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 # Penalties of a cut, in padding tokens it may save.
-SENTENCE_PENALTY = 4
-BROKEN_SENTENCE_PENALTY = 24
+SENTENCE_PENALTY = 2
+BROKEN_SENTENCE_PENALTY = 8
 # Sentences longer than this may also be cut every so many tokens.
-LONGEST_SENTENCE = 128
+LONGEST_SENTENCE = 48
 # Cuts are chosen over portions of about this many tokens at a time; what
 # follows a portion's last cut goes on into the next.
 PORTION_TOKENS = 1 << 20

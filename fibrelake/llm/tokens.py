@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Callable
+import sys
+from array import array
 
 import numpy as np
 
@@ -21,32 +21,8 @@ def vocabulary_folder(folder: str | None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
-class Memo(dict):
-    """A bounded cache of ``compute(key)``, emptied when full."""
-
-    def __init__(self, compute: Callable, limit: int = 300_000):
-        super().__init__()
-        self._compute = compute
-        self._limit = limit
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= 64:
-            if len(self) >= self._limit:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class BytePairs:
-    """Byte-level BPE ids, encoding each distinct word once.
-
-    The split pattern never joins a non-space character with white space after
-    it, so a text can be cut before a space or newline that follows a
-    non-space character, and the parts encoded alone give the same ids.
-    """
-
-    _SPACE_RUN = re.compile(r"\s[ \n]|\x00")
+    """Byte-level BPE ids. Names of special tokens in a text are ordinary text."""
 
     def __init__(self, path: str):
         import tiktoken
@@ -56,42 +32,33 @@ class BytePairs:
         self._encoding = tiktoken.Encoding(
             "byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._parts = Memo(self._encode)
         # Whether a token ends with a full stop, exclamation or question mark, or holds a line end.
         self.ends_sentence = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.ends_sentence[[i for t, i in ranks.items() if t.endswith((b".", b"!", b"?")) or b"\n" in t]] = True
 
-    def _encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
-
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if self._SPACE_RUN.search(text):
-            return self._encode(text)
-        parts = text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
-        return b"".join([self._parts[part] for part in parts])
+        ids = array("I", self._encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def count(self, text: str) -> int:
-        return len(self.encode(text)) // 4
+        return len(self._encoding.encode_ordinary(text))
 
 
 class WordPieces:
-    """SentencePiece ids of single words, with the ids that stand for raw bytes."""
+    """SentencePiece ids of words, with the ids that stand for single raw bytes."""
 
     def __init__(self, path: str):
         import sentencepiece
 
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = self._model.get_piece_size()
-        self.is_byte = np.array([self._model.is_byte(i) for i in range(size)])
-        self._words = Memo(self._encode)
-
-    def _encode(self, word: bytes) -> bytes:
-        ids = self._model.encode(word.decode("utf-8", "replace"), num_threads=1)
-        return np.array(ids, dtype="<u2").tobytes()
+        self.is_byte = np.array([self._model.is_byte(i) for i in range(self._model.get_piece_size())])
 
     def encode(self, words: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join([self._words[w] for w in words]), dtype="<u2")
+        text = b" ".join(words).decode("utf-8", "replace")
+        return np.array(self._model.encode(text, num_threads=1), dtype=np.int64)
 
 
 _LOADED: dict = {}
