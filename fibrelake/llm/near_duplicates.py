@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fibrelake.llm.tables import read_documents, stored
 from fibrelake.llm.words import shingles, utf8
 from fibrelake.operators.graph import edge_components
+from fibrelake.operators.relational import bounded_broadcast
 
 THRESHOLD = 0.8
 # 25 bands of 6 values miss a pair at the threshold once in 2,000 times, and a
@@ -39,6 +40,9 @@ STEP = 15
 TOLERANCE = 1e-6
 # Bounds of one block of a cluster.
 BLOCK_ITEMS, BLOCK_BYTES = 256, 4 << 20
+# Up to this many rows of five numbers, the list of candidates goes to every
+# task that reads texts; a longer list and the texts are shuffled.
+BROADCAST_ROWS = 1_000_000
 
 _SEEDS = np.array([xxhash.xxh64_intdigest(i.to_bytes(2, "little"), seed=11) for i in range(2 * BANDS * ROWS)], dtype=np.uint64)
 
@@ -203,6 +207,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             (F.col("part") == F.col("other")).alias("inner"),
         )
     )
+    # Few documents have candidates; joined this way only their texts are moved.
+    compared = bounded_broadcast(stored(compared), BROADCAST_ROWS)
     edges = stored(_linked(texts.join(compared, "doc_id"), threshold))
     classes = edge_components(edges.select(F.col("item").alias("a"), F.col("joined").alias("b")))
     linked = (
