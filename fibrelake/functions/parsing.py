@@ -45,6 +45,9 @@ def parse_decimal_comma(c: Column | str) -> Column:
     """Text with a decimal comma to a 32-bit float, NULL when unreadable.
 
     Every ``,`` becomes ``.`` before the cast, so ``"0,512"`` is 0.512 and a
-    thousands separator (``"1.234,5"``) makes the value unreadable.
+    thousands separator (``"1.234,5"``) makes the value unreadable. Type
+    suffixes, hexadecimal numbers and infinities, which a cast would accept,
+    are unreadable too; ``NaN`` stays NaN.
     """
-    return F.translate(_col(c), ",", ".").try_cast("float")
+    text = F.translate(_col(c), ",", ".")
+    return F.when(~text.rlike("(?i)[dfxpi]"), text.try_cast("float"))

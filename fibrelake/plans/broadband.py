@@ -204,11 +204,11 @@ class Star:
 
 
 def build_star(
-    silver_rows: DataFrame, gold_path: str | None = None, fan_out: bool = True
+    silver_rows: DataFrame, gold_path: str | None = None, fan_out: bool = True, fmt: str = "parquet"
 ) -> Star:
     """Dimensions and fact from silver.
 
-    With ``gold_path`` every table is written under it (each replaced
+    With ``gold_path`` every table is written under it in ``fmt`` (each replaced
     atomically) and read back, which cuts the lineage and gives exact
     sizes for the fact's broadcast checks. Without it the tables stay
     lazy DataFrames.
@@ -220,15 +220,15 @@ def build_star(
         # The four dimension jobs are independent; submitted together they
         # share the executors instead of running one after another.
         with concurrent.futures.ThreadPoolExecutor(max_workers=len(dims)) as pool:
-            written = pool.map(lambda item: (item[0], write_table(item[1], f"{gold_path}/{item[0]}")), dims.items())
+            written = pool.map(lambda item: (item[0], write_table(item[1], f"{gold_path}/{item[0]}", fmt)), dims.items())
             counts.update(dict(written))
         for name in dims:
-            dims[name] = read_table(spark, f"{gold_path}/{name}")
+            dims[name] = read_table(spark, f"{gold_path}/{name}", fmt)
     fact = build_fact(silver_rows, dims, fan_out, counts or None)
     tables = dict(dims)
     if gold_path is not None:
-        counts[FACT_NAME] = write_table(fact, f"{gold_path}/{FACT_NAME}")
-        fact = read_table(spark, f"{gold_path}/{FACT_NAME}")
+        counts[FACT_NAME] = write_table(fact, f"{gold_path}/{FACT_NAME}", fmt)
+        fact = read_table(spark, f"{gold_path}/{FACT_NAME}", fmt)
     tables[FACT_NAME] = fact
     return Star(tables, counts)
 

@@ -63,7 +63,7 @@ def write_silver(lake: Lake, bronze: DataFrame) -> tuple[DataFrame, int]:
 
 def write_gold(lake: Lake, silver_rows: DataFrame) -> Star:
     """Write the four dimensions, then the fact joined to them."""
-    return build_star(silver_rows, lake.gold)
+    return build_star(silver_rows, lake.gold, fmt=lake.fmt)
 
 
 def refresh_from_bronze(

@@ -17,13 +17,17 @@ def read_delimited(
     """Every file of a folder as text columns named by the first file's header.
 
     Type inference is off, empty fields are NULL, short rows are padded with
-    NULL and long rows cut, and files are combined by position. Extra reader
+    NULL and long rows cut, and files are combined by position. Inside quotes
+    a doubled quote is one quote and a backslash is itself. Extra reader
     options (for example ``encoding`` or ``enforceSchema``) pass through.
     """
-    reader = spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.csv(folder)
+    given = {"sep": sep, "inferSchema": "false", "quote": '"', "escape": '"', **options}
+    rows = spark.read.options(header="true", **given).csv(folder)
+    # Spark numbers repeated headers to tell them apart; the line itself does not.
+    header = spark.read.options(header="false", **given).csv(folder).first()
+    if header is None or len(header) != len(rows.columns):
+        return rows
+    return rows.toDF(*[name if name is not None else f"_c{i}" for i, name in enumerate(header)])
 
 
 def normalised_names(headers: list[str]) -> list[str]:
