@@ -21,17 +21,32 @@ BINS = 1 << BIN_BITS
 KEPT_BITS = 4
 
 
+def _draw(bins: np.ndarray, attempt: int) -> np.ndarray:
+    return mix(bins.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)
+
+
+# The beginning of every bin's random sequence; few bins need more of it.
+_DRAWS = np.stack([_draw(np.arange(BINS), attempt) for attempt in range(1, 17)]).astype(np.int64)
+
+
 def densify(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
     """Fill each empty bin from the first filled bin on its own random sequence."""
     empty = np.flatnonzero(~filled)
     if len(empty) == len(values) - 1:
         return np.full_like(values, values[filled][0])
-    out, attempt = values.copy(), 0
+    out, attempt = values.copy(), len(_DRAWS)
+    drawn = _DRAWS[:, empty]
+    hit = filled[drawn]
+    first = hit.argmax(axis=0)
+    source = drawn[first, np.arange(len(empty))]
+    found = filled[source]
+    out[empty[found]] = values[source[found]]
+    empty = empty[~found]
     while len(empty):
         attempt += 1
-        drawn = mix(empty.astype(np.uint64) + np.uint64(attempt * len(values))) % np.uint64(len(values))
-        found = filled[drawn]
-        out[empty[found]] = values[drawn[found]]
+        source = _draw(empty, attempt)
+        found = filled[source]
+        out[empty[found]] = values[source[found]]
         empty = empty[~found]
     return out
 
