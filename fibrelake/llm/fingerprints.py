@@ -25,8 +25,8 @@ def _draw(bins: np.ndarray, attempt: int) -> np.ndarray:
     return mix(bins.astype(np.uint64) + np.uint64(attempt * BINS)) % np.uint64(BINS)
 
 
-# The beginning of every bin's random sequence; few bins need more of it.
-_DRAWS = np.stack([_draw(np.arange(BINS), attempt) for attempt in range(1, 17)]).astype(np.int64)
+# The beginning of every bin's random sequence; only texts of very few words need more of it.
+_DRAWS = [_draw(np.arange(BINS), attempt).astype(np.intp) for attempt in range(1, 2049)]
 
 
 def densify(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
@@ -34,20 +34,13 @@ def densify(values: np.ndarray, filled: np.ndarray) -> np.ndarray:
     empty = np.flatnonzero(~filled)
     if len(empty) == len(values) - 1:
         return np.full_like(values, values[filled][0])
-    out, attempt = values.copy(), len(_DRAWS)
-    drawn = _DRAWS[:, empty]
-    hit = filled[drawn]
-    first = hit.argmax(axis=0)
-    source = drawn[first, np.arange(len(empty))]
-    found = filled[source]
-    out[empty[found]] = values[source[found]]
-    empty = empty[~found]
+    out, attempt = values.copy(), 0
     while len(empty):
-        attempt += 1
-        source = _draw(empty, attempt)
+        source = _DRAWS[attempt][empty] if attempt < len(_DRAWS) else _draw(empty, attempt + 1)
         found = filled[source]
         out[empty[found]] = values[source[found]]
         empty = empty[~found]
+        attempt += 1
     return out
 
 
