@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fibrelake.functions import period_number
 from fibrelake.operators.graph import connected_components
 from fibrelake.operators.history import as_of_join, dominant_attributes, scd2_merge, scd2_versions
-from fibrelake.operators.relational import bounded_broadcast
-from fibrelake.plans.broadband import in_calendar, read_landed_rows, silver_current
+from fibrelake.operators.relational import materialized_side, small_side
+from fibrelake.plans.broadband import in_calendar, read_landed_rows, silver, silver_current
 from fibrelake.plans.expected_sql import with_silver
 from fibrelake.sources import storage
 from fibrelake.sources.tables import read_table, write_table
@@ -32,16 +32,28 @@ def company_versions(current: DataFrame) -> DataFrame:
     return scd2_versions(per_period, "cnpj", "period", COMPANY_ATTRIBUTES)
 
 
+def merge_landings(history: DataFrame, rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The company history after ``files`` were landed anew.
+
+    Only companies found in some landing of those files can have changed, and
+    only their versions are derived again; all others are kept as they are.
+    """
+    touched = materialized_side(rows.join(files, "source_file", "left_semi").select("cnpj").distinct())
+    versions = company_versions(silver_current(rows).join(touched, "cnpj", "left_semi"))
+    merged = scd2_merge(history, versions, "cnpj", COMPANY_ATTRIBUTES)
+    others = history.join(touched, "cnpj", "left_anti").withColumn("action", F.lit("kept"))
+    return others.unionByName(merged)
+
+
 def run_dim_empresa_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history from the first landing of every file, then merge in the current state."""
+    """Build the history from the first landing of every file, then merge in the later ones."""
     path = storage.join(storage.workspace(spark, "dim-empresa-scd2"), "gold", "dim_empresa_scd2")
     rows = read_landed_rows(spark, data_dir)
-    first = rows.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-    earliest = rows.join(bounded_broadcast(first), ["source_file", "loaded_at"], "left_semi")
-    write_table(company_versions(silver_current(earliest)), path)
-    merged = scd2_merge(
-        read_table(spark, path), company_versions(silver_current(rows)), "cnpj", COMPANY_ATTRIBUTES
-    )
+    span = rows.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("last"))
+    span = small_side(span)
+    earliest = rows.join(span, ["source_file", "loaded_at"], "left_semi")
+    write_table(company_versions(silver(earliest)), path)
+    merged = merge_landings(read_table(spark, path), rows, span.where("last > loaded_at").select("source_file"))
     write_table(merged, path)
     return read_table(spark, path).drop("action")
 

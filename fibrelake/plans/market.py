@@ -378,18 +378,15 @@ def run_municipality_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_providers_per_state(current: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest providers of each known state in the latest month.
 
-    Sums per state, provider and month are taken first; the latest month is
-    a scalar subquery over them, and the ranking window only sees the
-    per-provider sums of that one month.
+    The latest month is a scalar subquery over a scan of few columns. Only
+    rows of that month are summed per provider, shuffled and ranked.
     """
     rows = known_states(current).where(F.col("cnpj").isNotNull())
-    per_month = rows.groupBy("uf", "cnpj", "ano", "mes").agg(
+    period = period_number("ano", "mes")
+    latest = rows.select(F.max(period)).scalar()
+    per_provider = rows.where(period == latest).groupBy("uf", "cnpj", "ano", "mes").agg(
         sum_or_zero("acessos").alias("subscriptions")
     )
-    # The scalar reads the same aggregated exchange as the main plan.
-    period = period_number("ano", "mes")
-    latest = per_month.select(F.max(period)).scalar()
-    per_provider = per_month.where(period == latest)
     ranked = top_k_per_group(
         per_provider, ["uf"], [F.col("subscriptions").desc(), F.col("cnpj").asc()], k
     )

@@ -5,12 +5,12 @@ import datetime as dt
 import pytest
 
 from fibrelake.functions.parsing import parse_decimal_comma
-from fibrelake.plans import incremental
-from fibrelake.plans.broadband import FATO_ACESSOS
+from fibrelake.plans import companies, incremental
+from fibrelake.plans.broadband import FATO_ACESSOS, silver_current
 from fibrelake.plans.requests import is_read_only, query_request_parse
 from fibrelake.sources.csv import HeaderCollisionError, normalise_columns, read_delimited
 from fibrelake.sources.tables import read_table
-from fibrelake.streaming.landings import LANDED_SCHEMA, apply_landing_batch
+from fibrelake.streaming.landings import LANDED_SCHEMA, append_new_rows, apply_landing_batch
 
 OLD, NEW = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
 
@@ -75,6 +75,29 @@ def test_a_landing_may_come_in_parts_and_be_replaced(spark, tmp_path):
     assert totals(spark, out) == {}
 
 
+def test_late_landings_are_kept_and_repeats_dropped(spark, tmp_path):
+    table = str(tmp_path / "bronze")
+    late = [("b", OLD, None, "p", "1"), ("b", OLD, None, "p", "1"), ("b", OLD, "2", "p", "1")]
+    append_new_rows(landed(spark, [("a", NEW, "1", "p", "5")]), 0, table)
+    append_new_rows(landed(spark, late[:2]), 1, table)
+    for _ in range(2):
+        append_new_rows(landed(spark, late), 2, table)
+    held = spark.read.parquet(table).select("source_file", "mes", "batch").collect()
+    assert sorted(map(tuple, held), key=str) == [("a", "1", 0), ("b", "2", 2), ("b", None, 1)]
+
+
+def test_history_keeps_companies_that_new_landings_do_not_touch(spark):
+    rows = landed(spark, [("a", OLD, "1", "p", "5"), ("a", OLD, "1", "gone", "5"), ("b", OLD, "1", "q", "7")])
+    history = companies.company_versions(silver_current(rows))
+    newer = landed(spark, [("a", NEW, "1", "p", "5"), ("a", NEW, "2", "r", "5")])
+    # The rows of file b are no longer at hand.
+    rows = rows.where("source_file = 'a'").unionByName(newer)
+    merged = companies.merge_landings(history, rows, newer.select("source_file").distinct())
+    assert {(r.cnpj, r.valid_from, r.action) for r in merged.collect()} == {
+        ("p", 202401, "kept"), ("q", 202401, "kept"), ("r", 202402, "added"),
+    }
+
+
 @pytest.mark.parametrize("stop_at", [1, 6])
 def test_refresh_survives_a_stop_inside_a_landing(spark, tmp_path, monkeypatch, stop_at):
     rows = landed(spark, [("a", OLD, "1", "p", "5"), ("a", OLD, "2", "p", "6"), ("b", NEW, "2", "q", "7"), ("b", NEW, "3", "p", "8")])
