@@ -445,18 +445,17 @@ def run_approx_active_providers_by_state(spark: SparkSession, data_dir: str) ->
 def provider_growth_leaders(current: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` providers with the largest gain over the last twelve months.
 
-    Sums per provider and month are taken once; the latest month ``L`` is a
-    scalar over them, each provider's sums in ``L`` and the month a year
-    before are picked from them, and the ranking is a global top-k.
+    The latest month is a scalar subquery over a scan of few columns. Its sum
+    and that of the month a year before are taken in one aggregation per
+    provider, so each task passes on one row per provider.
     """
     rows = current.where(F.col("cnpj").isNotNull())
-    per_month = rows.groupBy("cnpj", period_number("ano", "mes").alias("_p")).agg(
-        sum_or_zero("acessos").alias("_s")
-    )
-    latest = per_month.select(F.max("_p")).scalar()
-    per_provider = per_month.groupBy("cnpj").agg(
-        F.sum(F.when(F.col("_p") == latest, F.col("_s")).otherwise(0)).alias("latest"),
-        F.sum(F.when(F.col("_p") == latest - 100, F.col("_s")).otherwise(0)).alias("year_before"),
+    period = period_number("ano", "mes")
+    latest = rows.select(F.max(period)).scalar()
+    subscriptions = F.coalesce("acessos", F.lit(0))
+    per_provider = rows.groupBy("cnpj").agg(
+        F.sum(F.when(period == latest, subscriptions).otherwise(0)).alias("latest"),
+        F.sum(F.when(period == latest - 100, subscriptions).otherwise(0)).alias("year_before"),
     ).withColumn("net_adds", F.col("latest") - F.col("year_before"))
     ranked = top_k(per_provider, [F.col("net_adds").desc(), F.col("cnpj").asc()], k)
     return ranked.select(
