@@ -11,16 +11,18 @@ result is the same and the joins see far fewer rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fibrelake.functions import period_key
+from fibrelake.operators.relational import small_side, sum_or_zero
 from fibrelake.plans.broadband import (
     DIMENSIONS,
     FACT_NAME,
+    SOURCE_TABLE,
     build_dimensions,
     build_fact,
+    latest_landings,
     read_landed_rows,
     region_quarter_totals,
     silver,
@@ -34,9 +36,9 @@ from fibrelake.plans.service import (
     table_preview,
 )
 from fibrelake.sources import storage
-from fibrelake.sources.tables import read_table, write_table
+from fibrelake.sources.tables import read_table, source_version, write_table
 
-_BUILT: dict[tuple[str, str], Lake] = {}
+_BUILT: dict[tuple, Lake] = {}
 
 
 def build_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -48,8 +50,11 @@ def build_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def gold_lake(spark: SparkSession, data_dir: str, reuse: bool = True) -> Lake:
-    """The lake built from ``data_dir``, built once per application unless ``reuse`` is off."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    """The lake built from ``data_dir``, built once per application unless ``reuse`` is off.
+
+    It is built again when the files of the source table have changed.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, source_version(spark, data_dir, SOURCE_TABLE))
     lake = _BUILT.get(key) if reuse else None
     if lake is None or not storage.exists(lake.gold_table(FACT_NAME)):
         lake = build_lake(spark, data_dir)
@@ -129,6 +134,59 @@ def run_fact_table_uninflated(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fact(read_table(spark, lake.silver), dims, fan_out=False, dimension_rows=counts)
 
 
+def fact_reconciliation(silver_rows: DataFrame, fact: DataFrame, uninflated: DataFrame) -> DataFrame:
+    """Per month key, what lies between the published subscriptions and those of the fact.
+
+    ``superseded`` comes from earlier landings of a file, ``dropped`` is lost
+    because a dimension lacks a key, and ``repeated`` is added by dimension
+    keys found on several rows. Rows without a month key form one group.
+    """
+    current = small_side(latest_landings(silver_rows).withColumn("_current", F.lit(True)))
+    landed = silver_rows.join(current, ["source_file", "loaded_at"], "left").withColumn("sk_tempo", period_key("ano", "mes"))
+    total, none = F.coalesce("acessos", F.lit(0)), F.lit(0).cast("long")
+    sums = landed.groupBy("sk_tempo").agg(
+        F.sum(total).alias("landed"), F.sum(F.when(F.col("_current"), total).otherwise(0)).alias("current"),
+        none.alias("kept"), none.alias("fact"),
+    )
+    for column, rows in (("kept", uninflated), ("fact", fact)):
+        part = rows.groupBy("sk_tempo").agg(sum_or_zero("total_acessos").alias("_sum"))
+        sums = sums.unionByName(
+            part.select("sk_tempo", *[(F.col("_sum") if c == column else none).alias(c) for c in ("landed", "current", "kept", "fact")])
+        )
+    months = sums.groupBy("sk_tempo").agg(*[F.sum(c).alias(c) for c in ("landed", "current", "kept", "fact")])
+    return months.select(
+        "sk_tempo",
+        F.col("current").alias("current_subscriptions"),
+        (F.col("landed") - F.col("current")).alias("superseded"),
+        (F.col("landed") - F.col("kept")).alias("dropped"),
+        (F.col("fact") - F.col("kept")).alias("repeated"),
+        F.col("fact").alias("fact_subscriptions"),
+    )
+
+
+FACT_RECONCILIATION_SQL = with_gold(""",
+m AS (SELECT *, TRY_CAST(ano::VARCHAR || lpad(mes::VARCHAR, 2, '0') AS INTEGER) AS sk FROM silver),
+c AS (SELECT *, TRY_CAST(ano::VARCHAR || lpad(mes::VARCHAR, 2, '0') AS INTEGER) AS sk FROM cur),
+u AS (SELECT * FROM grp g WHERE g.sk_tempo IN (SELECT sk_tempo FROM dim_tempo) AND g.codigo_ibge IN (SELECT codigo_ibge FROM dim_geo)
+        AND g.cnpj IN (SELECT cnpj FROM dim_empresa) AND EXISTS (SELECT 1 FROM dim_tec k WHERE k.tk = g.tk)),
+s AS (SELECT sk, acessos AS landed, 0 AS cur, 0 AS kept, 0 AS fact FROM m
+      UNION ALL SELECT sk, 0, acessos, 0, 0 FROM c
+      UNION ALL SELECT sk_tempo, 0, 0, total_acessos, 0 FROM u
+      UNION ALL SELECT sk_tempo, 0, 0, 0, total_acessos FROM fato_acessos),
+t AS (SELECT sk, coalesce(sum(landed), 0)::BIGINT AS landed, coalesce(sum(cur), 0)::BIGINT AS cur,
+             coalesce(sum(kept), 0)::BIGINT AS kept, coalesce(sum(fact), 0)::BIGINT AS fact FROM s GROUP BY sk)
+SELECT sk AS sk_tempo, cur AS current_subscriptions, landed - cur AS superseded, landed - kept AS dropped,
+       fact - kept AS repeated, fact AS fact_subscriptions FROM t""")
+
+
+def run_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_reconciliation(
+        read_table(spark, gold_lake(spark, data_dir).silver),
+        gold_table(spark, data_dir, FACT_NAME),
+        run_fact_table_uninflated(spark, data_dir),
+    )
+
+
 def run_region_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: subscriptions per region, year and quarter on the star as built."""
     lake = gold_lake(spark, data_dir)

@@ -110,3 +110,10 @@ def list_layer(spark: SparkSession, layer: str, fmt: str = "parquet") -> list[st
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A published source table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(storage.join(folder, f"{name}.parquet"))
+
+
+def source_version(spark: SparkSession, folder: str, name: str) -> tuple[int, int]:
+    """Number of files of a source table and a hash of their paths, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = files.load(storage.join(folder, f"{name}.parquet")).select("path", "length", "modificationTime")
+    return tuple(listed.agg(F.count("path"), F.bit_xor(F.xxhash64(*listed.columns))).first())

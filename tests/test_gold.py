@@ -19,6 +19,7 @@ CASES = {
     "municipalities_without_facts": (
         gold.run_municipalities_without_facts, gold.MUNICIPALITIES_WITHOUT_FACTS_SQL,
     ),
+    "fact_reconciliation": (gold.run_fact_reconciliation, gold.FACT_RECONCILIATION_SQL),
     "provider_totals_by_name": (gold.run_provider_totals_by_name, gold.PROVIDER_TOTALS_BY_NAME_SQL),
 }
 
@@ -105,3 +106,13 @@ def test_result_records_write_non_ascii_as_is(spark):
 
     df = spark.sql("SELECT 'São Paulo \"x\"' AS regiao, 2024 AS ano, CAST(NULL AS BIGINT) AS total")
     assert [r.record for r in result_records(df).collect()] == ['{"regiao":"São Paulo \\"x\\"","ano":2024,"total":null}']
+
+
+def test_built_lake_follows_its_source(spark, odd, tmp_path):
+    source = str(tmp_path / "acessos_rows.parquet")
+    rows = spark.read.parquet(f"{odd}/acessos_rows.parquet").where("uf IS NOT NULL AND codigo_ibge IS NOT NULL")
+    one = rows.orderBy("codigo_ibge").limit(1)
+    one.write.parquet(source)
+    assert gold.run_dim_geo(spark, str(tmp_path)).count() == 1
+    one.withColumn("municipio", F.lit("Outro")).write.mode("append").parquet(source)
+    assert gold.run_dim_geo(spark, str(tmp_path)).count() == 2
