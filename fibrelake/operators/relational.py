@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task. Sides bigger than
-# this are joined by shuffle, where adaptive execution can split skew.
+# Largest side, in rows and in bytes, that is broadcast to every task. Sides
+# bigger than this are joined by shuffle, where adaptive execution can split skew.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: its texts' lengths and 8 for every other column."""
+    texts = [f.name for f in df.schema if f.dataType.typeName() in ("string", "binary")]
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for name in texts:
+        size += F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    return size
 
 
 def bounded_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None
 ) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is within ``max_rows``.
+    """Mark ``df`` for broadcast only within ``max_rows`` and ``BROADCAST_BYTE_LIMIT``.
 
-    The count is taken from ``known_rows`` when the caller already has it
-    (for example from a table it just wrote), otherwise by running a count
-    that stops early once the bound is exceeded. An unbounded side is
-    returned unmarked, so Spark plans a shuffle join instead.
+    Both are measured by a job that stops early once ``max_rows`` is
+    exceeded. Callers with narrow rows who know their number (for example from
+    a table just written) can pass ``known_rows`` instead. A larger side is
+    returned unmarked, so Spark plans a shuffle join.
     """
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    if known_rows is not None:
+        return F.broadcast(df) if known_rows <= max_rows else df
+    sizes = df.select(row_bytes(df).alias("_bytes")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count("_bytes"), F.sum("_bytes")).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= BROADCAST_BYTE_LIMIT else df
 
 
 # Largest side, in rows, that is brought to the driver and shipped to the
@@ -55,11 +68,6 @@ def materialized_side(df: DataFrame, max_rows: int = LOCAL_ROW_LIMIT) -> DataFra
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
-def project(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pick and order columns."""
-    return df.select(*columns)
-
-
 def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows where every listed column is non-NULL (NaN is kept)."""
     if not columns:
@@ -70,16 +78,6 @@ def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Replace columns in place or append new ones, in one projection."""
-    return df.withColumns(dict(exprs)) if exprs else df
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Duplicates removed over all columns; NULLs compare equal."""
-    return df.distinct()
-
-
 def with_share(
     df: DataFrame, value: str, within: Sequence[str], name: str = "share"
 ) -> DataFrame:

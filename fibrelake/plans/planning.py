@@ -11,6 +11,7 @@ from fibrelake.operators.relational import sum_or_zero
 from fibrelake.operators.trend import forecast_steps, linear_trend
 from fibrelake.plans.broadband import read_current
 from fibrelake.plans.expected_sql import with_silver
+from fibrelake.sources.storage import checkpoint_root
 
 # Month index origin of the trend: January 2022 is t = 0.
 TREND_ORIGIN_YEAR = 2022
@@ -86,9 +87,11 @@ def municipality_technology_clusters(current: DataFrame, k: int = 4, seed: int =
 
     Features are standardised and clustered with Spark ML's k-means, which
     trains by distributed passes over the feature rows; only the ``k``
-    centres live on the driver.
+    centres live on the driver. The features, one row per municipality, are
+    checkpointed, so the source is read once.
     """
-    features = municipality_features(current)
+    checkpoint_root(current.sparkSession)
+    features = municipality_features(current).checkpoint()
     assembled = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw").transform(features)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled)
     prepared = scaled.transform(assembled)

@@ -5,7 +5,6 @@ from fibrelake.sources.tables import (
     list_layer,
     read_source,
     read_table,
-    replace_partitions,
     write_table,
 )
 
@@ -15,6 +14,5 @@ __all__ = [
     "read_delimited",
     "read_source",
     "read_table",
-    "replace_partitions",
     "write_table",
 ]

@@ -65,20 +65,6 @@ def write_table(
     return observation.get["rows"]
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (a merge by key).
-
-    Used for tables that are updated in place by partition, such as silver
-    merged by source file; other partitions are left untouched.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
 def is_table_folder(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True when ``path`` holds a table Spark can read."""
     if storage.exists(storage.join(path, POINTER)):
