@@ -1,3 +1,4 @@
+import json
 import os
 
 import pandas as pd
@@ -134,3 +135,17 @@ def test_replay_records_results_and_errors(spark, sf0001):
     for r in out:
         assert (r.result_rows is not None) == (r.status == "ok")
         assert (r.error is not None) == (r.status in ("error", "rejected"))
+
+
+def test_replay_reads_statements_in_pages_and_counts_large_results(spark, tmp_path):
+    # Made-up requests; two send the same statement.
+    bodies = ["SELECT id FROM range(5000)", "SELECT 1 AS one", "SELECT id FROM range(5000)", "SELECT nothing"]
+    log = spark.createDataFrame(
+        [(i, "POST", "/query", json.dumps({"sql": b})) for i, b in enumerate(bodies)],
+        "request_id long, method string, path string, body string",
+    )
+    out = requests.api_request_replay(spark, log, str(tmp_path), page_size=1).orderBy("request_id").collect()
+    assert [(r.status, r.result_rows) for r in out] == [("ok", 5000), ("ok", 1), ("ok", 5000), ("error", None)]
+    assert out[0].result_checksum == out[2].result_checksum
+    none = requests.api_request_replay(spark, log.where("request_id < 0"), str(tmp_path))
+    assert none.count() == 0
