@@ -19,6 +19,8 @@ from fibrelake.llm.words import SHINGLE_WORDS, mix, shingles, utf8
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
 KEPT_BITS = 4
+# Texts of a batch that are copied out of it at a time.
+PORTION_ROWS = 128
 
 
 def _draw(bins: np.ndarray, attempt: int) -> np.ndarray:
@@ -63,7 +65,8 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(t) for t in utf8(texts)], pa.string())
+        portions = (texts.slice(at, PORTION_ROWS) for at in range(0, len(texts), PORTION_ROWS))
+        return pa.array([fingerprint_of(t) for portion in portions for t in utf8(portion)], pa.string())
 
     return compute(text)
 
