@@ -16,29 +16,38 @@ import numpy as np
 # How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
+
 
 def vocabulary_folder(folder: str | None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 
 
 class BytePairs:
-    """Byte-level BPE ids. Names of special tokens in a text are ordinary text."""
+    """Byte-level BPE ids.
+
+    ``encode`` gives the end-of-text marker its single id, as the vocabulary
+    defines it; ``count`` takes the marker for ordinary text.
+    """
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        end_of_text = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding(
-            "byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: end_of_text}
         )
-        # Whether a token ends with a full stop, exclamation or question mark, or holds a line end.
-        self.ends_sentence = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        # Whether a token ends with a full stop, exclamation or question mark, holds a line end or ends a text.
+        self.ends_sentence = np.zeros(end_of_text + 1, dtype=bool)
+        self.ends_sentence[end_of_text] = True
         self.ends_sentence[[i for t, i in ranks.items() if t.endswith((b".", b"!", b"?")) or b"\n" in t]] = True
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        ids = array("I", self._encoding.encode_ordinary(text))
+        ids = array("I", self._encoding.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
