@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that look alike but belong to nobody.
 
 Detected entities are e-mail addresses, phone, card and social security
-numbers, IPv4 addresses, and names after a form of address. Each character
+numbers, IPv4 addresses, and names after a form of address, with every other
+mention of their words in the same text. Each character
 that may vary takes another one of its own class (digits, capitals, vowels and
 so on, by script), so a surrogate keeps type, script and format. Names keep
 their form of address and, if long enough, their last letter, which carries
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from fibrelake.llm.tables import read_documents
 
 _TITLES = {"Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Monsieur", "Madame", "Señor", "Señora", "Sr", "Sra", "Don", "Doña", "Господин", "Госпожа", "Κύριος", "Κυρία"}
-_NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
+_WORD = r"[^\W\d_]+"
+_NAME = rf"{_WORD}(?:['’-](?!s\b){_WORD})*"  # without a possessive s
 _CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΫЀ-Я]"
 ENTITY = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
@@ -39,6 +41,16 @@ ENTITY = re.compile(
 # Texts without any of these hold no entity.
 _HINT = re.compile(rf"[@0-9]|\b(?:{'|'.join(sorted(_TITLES))})\b")
 
+# Words that can follow a form of address, or be part of a name, without naming
+# anybody when they stand alone.
+_COMMON = frozenset(
+    "A An The This That These Those He She It We You They I His Her Its Our Your Their My And Or But If In On At Of To For From By With As Is Was Are Not No When Who What "
+    "Der Die Das Den Dem Des Ein Eine Er Sie Es Wir Ihr Ich Und Oder Aber Im Am Zu Zum Zur Von Vom Mit Für Auf Aus Bei Nach Ist War Nicht Wenn Als "
+    "Le La Les Un Une Du De Il Elle Ils Elles Nous Vous Je On Et Ou Mais En Au Aux Dans Pour Par Sur Avec Est Ce Cette "
+    "El Los Las Una Del Al Y O Pero Con Por Para Se Su Es Él Ella Van Da Di Dos "
+    "И В Во На Не Но Он Она Они Мы Вы Я С Со К По За Из От У О Это Как Ο Η Το Οι Τα Και Σε Με Για Από Να Δεν".split()
+) | _TITLES
+
 # Characters that stand in for each other.
 _CLASSES = [
     "0123456789",
@@ -99,7 +111,7 @@ def _check_digit(digits: list[str]) -> int:
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of one entity; a card number keeps a right check digit right."""
     if kind == "person":
-        return re.sub(_NAME, lambda m: _replaced("person", m.group(), key), value)
+        return re.sub(_WORD, lambda m: _replaced("person", m.group(), key), value)
     if kind == "ip":
         octets = value.split(".")
         ranges = [range(1, 224) if i == 0 and 0 < int(o) < 224 else range(256) for i, o in enumerate(octets)]
@@ -138,15 +150,35 @@ def _replaced(kind: str, value: str, key: bytes) -> str:
     return "".join(chars)
 
 
+def _with_mentions(text: str, entities: list[tuple[str, int, int]], names: set[str]) -> list[tuple[str, int, int]]:
+    """The entities and, between them, every word that is one of the names."""
+    word, out, at = re.compile(_WORD), [], 0
+    for entity in [*entities, None]:
+        until = entity[1] if entity else len(text)
+        out += [("person", *m.span()) for m in word.finditer(text, at, until) if m.group() in names]
+        if entity:
+            out.append(entity)
+            at = entity[2]
+    return out
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int, str, str]]]:
-    """The text with every entity replaced, and ``(kind, start, stop, value, surrogate)`` of each."""
+    """The text with every entity replaced, and ``(kind, start, stop, value, surrogate)`` of each.
+
+    The words of a name found after a form of address are replaced wherever
+    they stand in the text, before or after it. Inflected forms are other words,
+    and names that are also function words are only replaced after a title.
+    """
     if not _HINT.search(text):
         return text, []
+    entities = [(m.lastgroup, *m.span(m.lastgroup)) for m in ENTITY.finditer(text)]
+    names = {w for kind, start, stop in entities if kind == "person" for w in re.findall(_WORD, text[start:stop])}
+    names = {w for w in names - _COMMON if len(w) > 1 and w[0].isupper()}
+    if names:
+        entities = _with_mentions(text, entities, names)
     out, found, at = [], [], 0
-    for match in ENTITY.finditer(text):
-        kind = match.lastgroup
-        start, stop = match.span(kind)
-        value = match.group(kind)
+    for kind, start, stop in entities:
+        value = text[start:stop]
         new = surrogate(kind, value, key)
         out += [text[at:start], new]
         found.append((kind, start, stop, value, new))

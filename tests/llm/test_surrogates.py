@@ -25,6 +25,20 @@ def test_every_entity_changes_and_keeps_its_format():
     assert replace_entities(TEXT, KEY) == (new, found) != replace_entities(TEXT, b"another key")
 
 
+def test_names_are_replaced_without_their_title_too():
+    text = (
+        "Weber: a report. Dr Anna Weber wrote to Mrs O'Brien-Smith. _Weber_ said Anna's plan and Weber’s notes are Smith's. "
+        "Dr Weber's webers stay; mail Weber@example.com. John Sr. The end. The rest."
+    )
+    new, found = replace_entities(text, KEY)
+    assert not re.search("Weber|Anna|Brien|Smith", new)
+    weber, anna, smith = (surrogate("person", name, KEY) for name in ("Weber", "Anna", "Smith"))
+    assert new.startswith(f"{weber}: a report. Dr {anna} {weber} wrote to Mrs ")
+    assert f"_{weber}_ said {anna}'s plan and {weber}’s notes are {smith}'s. Dr {weber}'s webers stay; mail " in new
+    assert new.endswith("end. The rest.") and len(new) == len(text)
+    assert all(text[start:stop] == value and new[start:stop] == other for _, start, stop, value, other in found)
+
+
 def test_different_values_stay_different():
     for kind, values in {
         "ssn": [f"{i:03d}-00-0000" for i in range(1000)],
