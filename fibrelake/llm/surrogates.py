@@ -114,7 +114,9 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return re.sub(_WORD, lambda m: _replaced("person", m.group(), key), value)
     if kind == "ip":
         octets = value.split(".")
-        ranges = [range(1, 224) if i == 0 and 0 < int(o) < 224 else range(256) for i, o in enumerate(octets)]
+        # Addresses of hosts and all others have first octets of their own.
+        first = range(1, 224) if 0 < int(octets[0]) < 224 else [0, *range(224, 256)]
+        ranges = [first, *[range(256)] * 3]
         names = [[str(n) for n in r] for r in ranges]
         return ".".join(_successor([str(int(o)) for o in octets], names, key + b"ip"))
     if kind == "card":

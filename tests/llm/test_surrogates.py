@@ -52,6 +52,12 @@ def test_different_values_stay_different():
         assert len(set(new)) == len(values) and all(a != b for a, b in zip(values, new))
 
 
+def test_special_addresses_never_meet_those_of_hosts():
+    for first in range(256):
+        other = int(surrogate("ip", f"{first}.1.2.3", KEY).split(".")[0])
+        assert (0 < first < 224) == (0 < other < 224)
+
+
 def test_column_and_collision_check(spark):
     docs = spark.createDataFrame([(1, TEXT), (2, None), (3, ""), (4, TEXT)], "doc_id int, text string")
     rows = docs.select("doc_id", with_surrogates("text", "test key").alias("new"))
