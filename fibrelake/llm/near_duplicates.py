@@ -32,12 +32,13 @@ from fibrelake.operators.graph import edge_components
 from fibrelake.operators.relational import bounded_broadcast
 
 THRESHOLD = 0.8
-# 25 bands of 6 values miss a pair at the threshold once in 2,000 times, and a
-# pair at 0.9 once in 10 million million times.
-BANDS, ROWS = 25, 6
+# The values are dealt into 25 bands of 6 in three different ways. All bands
+# together miss a pair at the threshold once in 5 million times, a single deal
+# once in 2,000 times.
+BANDS, ROWS, DEALS = 25, 6, 3
 # Values compared before each look at the posterior.
 STEP = 15
-TOLERANCE = 1e-6
+TOLERANCE = 1e-9
 # Bounds of one block of a cluster.
 BLOCK_ITEMS, BLOCK_BYTES = 256, 4 << 20
 # Up to this many rows of five numbers, the list of candidates goes to every
@@ -45,6 +46,11 @@ BLOCK_ITEMS, BLOCK_BYTES = 256, 4 << 20
 BROADCAST_ROWS = 1_000_000
 
 _SEEDS = np.array([xxhash.xxh64_intdigest(i.to_bytes(2, "little"), seed=11) for i in range(2 * BANDS * ROWS)], dtype=np.uint64)
+# The values of each band; the first deal keeps their order.
+_DEALT = np.concatenate(
+    [np.arange(BANDS * ROWS)]
+    + [np.argsort([xxhash.xxh64_intdigest(i.to_bytes(2, "little"), seed=100 + deal) for i in range(BANDS * ROWS)]) for deal in range(1, DEALS)]
+).reshape(DEALS * BANDS, ROWS)
 
 
 def min_hashes(hashes: np.ndarray) -> np.ndarray:
@@ -149,7 +155,7 @@ def _content(texts: DataFrame) -> DataFrame:
             found = shingles(text)
             bands = None
             if len(found):
-                rows = min_hashes(found).reshape(BANDS, ROWS)
+                rows = min_hashes(found)[_DEALT]
                 bands = [
                     int.from_bytes(xxhash.xxh64_digest(r.tobytes(), seed=i), "little", signed=True)
                     for i, r in enumerate(rows)
