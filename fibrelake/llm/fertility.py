@@ -21,19 +21,28 @@ from fibrelake.llm.words import utf8, windows, word_hashes
 # hardly differ. Texts of fewer than STEADY_WORDS words vary more, so their
 # bands widen with the square root of what is missing.
 BANDS = {
-    "chars_per_token": (4.5, 4.5, 0.01),
+    "chars_per_token": (3.0, 3.0, 0.01),
     "byte_share": (4.5, 4.5, 0.02),
-    "token_entropy": (2.0, 4.5, 0.1),
+    "token_entropy": (1.5, 4.5, 0.1),
 }
 STEADY_WORDS = 200
 MIN_WORDS = 50
+# A language with fewer usable documents is judged by the band of its script.
+LEAST_DOCUMENTS = 20
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(set(range(256)) - set(_SYMBOLS))
 _CONTINUATION_AND_BLANK = bytes([*range(0x80, 0xC0), *range(9, 14), 32])
+# Bytes that begin a letter, by script: Latin, Greek, Cyrillic, Armenian and
+# Hebrew, Arabic, Indic and Thai, other alphabets, Chinese and Japanese, Korean.
+_LETTERS = [
+    [*range(65, 91), *range(97, 123), *range(0xC3, 0xCC)], [0xCE, 0xCF], range(0xD0, 0xD5), range(0xD5, 0xD8),
+    range(0xD8, 0xDE), [0xE0], [0xE1], range(0xE3, 0xEA), range(0xEA, 0xEE),
+]
+_NOT_LETTERS = [bytes(set(range(256)) - set(letters)) for letters in _LETTERS]
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
-    "chars_per_token double, byte_share double, token_entropy double"
+    "script bigint, chars_per_token double, byte_share double, token_entropy double"
 )
 
 
@@ -62,6 +71,12 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def main_script(text: bytes) -> int:
+    """Number of the script that most letters of the text belong to."""
+    counts = [len(text.translate(None, others)) for others in _NOT_LETTERS]
+    return counts.index(max(counts))
+
+
 def measure(text: bytes, pieces) -> tuple:
     words = text.split()
     chars = len(text.translate(None, _CONTINUATION_AND_BLANK))
@@ -78,6 +93,7 @@ def measure(text: bytes, pieces) -> tuple:
         len(text.translate(None, _NOT_SYMBOLS)),
         repeated_lines(text),
         repeated_words(words),
+        main_script(text),
         per_token,
         share,
         entropy,
@@ -90,7 +106,8 @@ def fertility_rules(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
     Returns ``doc_id``, ``lang``, the measures, ``base_failed`` (under 50
     words, or more than half of the words inside repeated three-word windows)
     and ``kept``. Bands lie around the median of all documents of the language
-    that pass the base rules, widened as ``BANDS`` says.
+    that pass the base rules, widened as ``BANDS`` says. Languages with fewer
+    than ``LEAST_DOCUMENTS`` of those are judged by all documents in their script.
     A null language is a group of its own and a null text counts as empty:
     its token measures are null and it fails the base rules. Other columns
     are left out.
@@ -112,17 +129,20 @@ def fertility_rules(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
         )
     )
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_quartiles") for m in BANDS]
-    usual = rows.where(~F.col("base_failed")).groupBy(F.col("lang").alias("usual_lang")).agg(*quartiles)
+    usable = rows.where(~F.col("base_failed"))
+    by_language = usable.groupBy(F.col("lang").alias("usual_lang")).agg(*quartiles, F.count("*").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+    by_script = usable.groupBy(F.col("script").alias("usual_script")).agg(*[q.alias(f"{m}_script") for m, q in zip(BANDS, quartiles)])
     stretch = F.sqrt(STEADY_WORDS / F.least(F.greatest("n_words", F.lit(1)), F.lit(STEADY_WORDS)))
     inside = F.lit(True)
     for m, (below, above, least) in BANDS.items():
-        low, middle, high = (F.col(f"{m}_quartiles")[i] for i in range(3))
+        low, middle, high = (F.coalesce(f"{m}_quartiles", f"{m}_script")[i] for i in range(3))
         spread = F.greatest(high - low, F.lit(least)) * stretch
         inside &= F.coalesce(F.col(m).between(middle - below * spread, middle + above * spread), F.lit(True))
     return (
-        rows.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
+        rows.join(F.broadcast(by_language), F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
+        .join(F.broadcast(by_script), F.col("script") == F.col("usual_script"), "left")
         .withColumn("kept", ~F.col("base_failed") & inside)
-        .select(*rows.columns, "kept")
+        .select(*[c for c in rows.columns if c != "script"], "kept")
     )
 
 
