@@ -37,9 +37,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    copies = taken.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # Ids can be missing or repeated, so the whole document decides.
+    row = F.xxhash64("doc_id", "source", "text")
+    taken = mix_sources(docs.withColumn("doc_id", row)).where("taken > 0")
+    copies = taken.groupBy(F.col("doc_id").alias("_row")).agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    repeated = docs.withColumn("_row", row).join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*docs.columns)
 
 

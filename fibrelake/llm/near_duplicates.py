@@ -282,14 +282,20 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One document of each class of near duplicates, with all its columns.
 
-    The document with the smallest id stays. Rows that repeat its id are
-    reduced to one; rows without an id stay as they are.
+    The document with the smallest id stays. Rows that share an id are only
+    reduced if their texts are near duplicates; rows without an id stay as
+    they are.
     """
-    classes = near_duplicates(docs, threshold)
-    dropped = stored(classes.where("doc_id != class_id").select("doc_id").distinct())
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        classes = near_duplicates(docs, threshold)
+        dropped = stored(classes.where("doc_id != class_id").select("doc_id").distinct())
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Here an id does not tell rows apart, but id and text together do.
+    row = F.xxhash64("doc_id", "text")
+    classes = near_duplicates(named.select(row.alias("doc_id"), "text"), threshold)
+    classes = classes.select(F.col("doc_id").alias("_row"), "class_id").distinct()
+    first = F.min(F.struct("doc_id", "_row"))["_row"].alias("_row")
+    kept = stored(named.select("doc_id", row.alias("_row")).join(classes, "_row").groupBy("class_id").agg(first).select("_row"))
+    once = named.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"])
+    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
