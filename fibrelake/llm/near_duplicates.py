@@ -95,7 +95,7 @@ def similar_pairs(
     marked = np.zeros(codes.max() + 1, dtype=bool)
     across = side.any() and not side.all()
     order = np.arange(len(sets))
-    for a in range(len(sets) - 1):
+    for a in range(len(sets)):
         others = order[(side == 1)] if across else order[a + 1 :]
         if across and side[a]:
             continue
