@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,47 +34,46 @@ class MarkedWords:
     """A SentencePiece model with a table of the marked words segmented so far.
 
     Raises ``ValueError`` for a model whose pieces can cross the start of a
-    marked word, or that alters texts before it segments them.
+    marked word, or that does not keep every character of a text.
     """
 
     def __init__(self, path: str):
         import sentencepiece
 
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        pieces = map(self._model.id_to_piece, range(self._model.get_piece_size()))
+        ids = range(self._model.get_piece_size())
+        pieces = [self._model.id_to_piece(i) for i in ids]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{path}: pieces reach across white space")
-        if self._model.normalize(" ﬁ  Å ") != "▁▁ﬁ▁▁Å▁":
-            raise ValueError(f"{path}: the model alters texts before it segments them")
-        self._marker = self._bytes([self._model.piece_to_id("▁")])
-        self._first, self._last = self._bytes([self._model.bos_id()]), self._bytes([self._model.eos_id()])
+        if self._model.normalize(" ﬁ  Å ") != "▁▁ﬁ▁▁Å▁" or not any(map(self._model.is_byte, ids)):
+            raise ValueError(f"{path}: the model does not keep every character of a text")
+        # How many bytes of a text each piece stands for, a marker being three.
+        self._sizes = np.array([1 if self._model.is_byte(i) else len(p.encode()) for i, p in zip(ids, pieces)])
+        self._first, self._last = (np.array([i], dtype="<u4").tobytes() for i in (self._model.bos_id(), self._model.eos_id()))
         self._table: dict[str, bytes] = {}
 
-    @staticmethod
-    def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, dtype="<u4").tobytes()
-
     def _segment(self, words: list[str]) -> dict[str, bytes]:
-        # The model puts a marker before whatever it is given.
-        found = self._model.encode([w[1:] for w in words], num_threads=1)
-        ids = self._bytes(list(chain.from_iterable(found)))
-        stops = [4 * stop for stop in accumulate(map(len, found))]
-        cut = {w: ids[a:b] for w, a, b in zip(words, [0, *stops], stops)}
-        return cut | {w: self._marker for w in (" ", "▁") if w in cut}
+        """Ids of each marked word, from one call of the library for all of them."""
+        # The library itself puts a marker before a text, unless that is empty.
+        ids = self._model.encode("".join(words)[1:], num_threads=1) or [self._model.piece_to_id("▁")]
+        ids = np.array(ids, dtype="<u4")
+        ends = np.cumsum([len(w.encode()) + 2 * w.count(" ") for w in words])
+        stops = (4 * np.searchsorted(np.cumsum(self._sizes[ids]), ends) + 4).tolist()
+        data = ids.tobytes()
+        return {w: data[a:b] for w, a, b in zip(words, [0, *stops], stops)}
 
     def encode(self, text: str) -> bytes:
         """Ids of a text between begin and end ids, as little-endian unsigned 32-bit integers."""
         words = MARKED_WORD.findall(" " + text) if text else []
-        known = self._table
-        unknown = self._segment([w for w in set(words) if w not in known])
-        if unknown:
-            ids = [unknown[w] if w in unknown else known[w] for w in words]
-            if len(known) + len(unknown) > TABLE_WORDS:
-                known.clear()
-            known.update((w, i) for w, i in unknown.items() if len(w) <= TABLE_WORD_LENGTH)
-        else:
-            ids = map(known.__getitem__, words)
-        return b"".join(chain((self._first,), ids, (self._last,)))
+        ids = list(map(self._table.get, words))
+        if None in ids:
+            # In order: markers without a word only end a text, and would join those of a word after them.
+            new = self._segment(list(dict.fromkeys(w for w, known in zip(words, ids) if known is None)))
+            ids = [known or new[w] for w, known in zip(words, ids)]
+            if len(self._table) + len(new) > TABLE_WORDS:
+                self._table.clear()
+            self._table.update((w, i) for w, i in new.items() if len(w) <= TABLE_WORD_LENGTH)
+        return b"".join([self._first, *ids, self._last])
 
     def decode(self, ids: bytes) -> str:
         return self._model.decode(np.frombuffer(ids, dtype="<u4").tolist())

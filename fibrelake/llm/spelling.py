@@ -153,7 +153,9 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
             "n",
         )
     )
-    placed = dealt.repartition("ending", "block").sortWithinPartitions("ending", "block", "guest")
+    # Words that end alike are searched together, which keeps to the same parts of the index.
+    read_from_end = F.when(F.col("ending"), F.reverse("word")).otherwise(F.col("word"))
+    placed = dealt.repartition("ending", "block").sortWithinPartitions("ending", "block", "guest", read_from_end)
     found = placed.mapInArrow(_search_blocks, "word string, n long, n_near long, near string, near_n long")
     best = F.min(F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("order"), "near"))).alias("best")
     return found.groupBy("word").agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), best).select(

@@ -50,7 +50,7 @@ def test_any_text_equals_the_library(text):
 def test_a_full_table_starts_anew(monkeypatch, library):
     monkeypatch.setattr(piece_ids, "TABLE_WORDS", 3)
     words = piece_ids.MarkedWords(model_path())
-    for text in ("one two one", "three four five six one", "one six two"):
+    for text in ("one two one", "three four five six one", "one six two", "\t", "\t ", "\t  ", "▁"):
         assert words.encode(text) == expected(library, text)[0]
 
 
