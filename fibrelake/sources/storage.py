@@ -78,6 +78,11 @@ def move(src: str, dst: str) -> None:
     fs.move(s, d)
 
 
+def writes_in_place(path: str) -> bool:
+    """Whether several tasks can write to different places of one file."""
+    return isinstance(filesystem(path)[0], pafs.LocalFileSystem)
+
+
 def unique_name(prefix: str) -> str:
     """A name that sorts by creation time and never repeats."""
     return f"{prefix}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"

@@ -98,7 +98,7 @@ def test_history_keeps_companies_that_new_landings_do_not_touch(spark):
     }
 
 
-@pytest.mark.parametrize("stop_at", [1, 6])
+@pytest.mark.parametrize("stop_at", [1, 6, 15])
 def test_refresh_survives_a_stop_inside_a_landing(spark, tmp_path, monkeypatch, stop_at):
     rows = landed(spark, [("a", OLD, "1", "p", "5"), ("a", OLD, "2", "p", "6"), ("b", NEW, "2", "q", "7"), ("b", NEW, "3", "p", "8")])
     expected = incremental.IncrementalLake(spark, str(tmp_path / "whole"))
@@ -117,7 +117,7 @@ def test_refresh_survives_a_stop_inside_a_landing(spark, tmp_path, monkeypatch,
         return run
 
     with monkeypatch.context() as patch:
-        for name in ("merge_landings", "write_table", "fact_groups", "star_join"):
+        for name in ("key_multiplicity", "write_table", "fact_groups", "star_join"):
             patch.setattr(incremental, name, stopping(getattr(incremental, name)))
         with pytest.raises(KeyboardInterrupt):
             incremental.incremental_refresh(spark, rows, str(tmp_path / "cut"))
