@@ -26,12 +26,15 @@ FORMATS = {
 }
 RANDOM_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 # Mean log-likelihood ratio per character from which a token is reported.
-LEAST_RATIO = 0.5
+LEAST_RATIO = 2.5
 # Weight, in samples, of a character's overall share against what followed the one before it.
 BACKOFF = 5.0
-# The models are fitted on about this many documents, chosen by a hash of
-# their id. Every document is searched.
+RANDOM_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Ordinary strings are learned from about this many documents, chosen by a hash
+# of their id. Every document is searched.
 SAMPLE_DOCUMENTS = 20_000
+# Matches placed together in a text.
+PORTION = 128
 SPAN = "array<struct<kind: string, start: int, stop: int, value: string>>"
 
 
@@ -42,28 +45,28 @@ def spans(text: Column, kind: str, pattern: str, counts) -> Column:
     begins where the stretches of text before it end.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
+
+    def place(state: Column, part: Column) -> Column:
+        start = state["at"] + F.length(part["gap"])
+        stop = start + F.coalesce(F.length(part["match"]), F.lit(0))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), part["match"].alias("value"))
+        found = F.when(part["match"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span)))
+        return F.struct(stop.alias("at"), found.alias("found"))
+
+    def place_portion(state: Column, i: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(SPAN).alias("found"))
+        done = F.aggregate(F.slice(parts, i * PORTION + 1, PORTION), begin, place)
+        # One element, so that the portion is placed once.
+        both = F.transform(F.array(done), lambda d: F.struct(d["at"].alias("at"), F.concat(state["found"], F.array(d["found"])).alias("found")))
+        return both[0]
+
+    # Growing a list copies it. Portions keep the lists that grow short.
     placed = F.aggregate(
-        F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match")),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found")),
-        lambda state, part: F.struct(
-            (state["at"] + F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0))).alias("at"),
-            F.when(part["match"].isNull(), state["found"])
-            .otherwise(
-                F.concat(
-                    state["found"],
-                    F.array(
-                        F.struct(
-                            F.lit(kind).alias("kind"),
-                            (state["at"] + F.length(part["gap"])).alias("start"),
-                            (state["at"] + F.length(part["gap"]) + F.length(part["match"])).alias("stop"),
-                            part["match"].alias("value"),
-                        )
-                    ),
-                )
-            )
-            .alias("found"),
-        ),
-        lambda state: state["found"],
+        F.sequence(F.lit(0), F.floor(F.size(parts) / PORTION).cast("int")),
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found")),
+        place_portion,
+        lambda state: F.flatten(state["found"]),
     )
     return F.when(text.rlike(pattern), F.filter(placed, lambda s: counts(s["value"]))).otherwise(F.array().cast(SPAN))
 
@@ -84,32 +87,39 @@ def in_order(found: Column) -> Column:
 
 
 def sample_tokens(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled samples ``(token, is_random)`` from about ``documents`` documents.
+    """Labelled samples ``(token, is_random)``.
 
-    Values in a known secret format are random; words of twelve or more
-    characters elsewhere are ordinary.
+    Values in a known secret format are random; they are gathered from all
+    documents. What about ``documents`` documents hold besides is ordinary,
+    numbers, dates and names with digits included.
     """
     total = max(1, docs.count())
     share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, documents / total))
     text = F.coalesce("text", F.lit(""))
-    sampled = docs.where(share).select(text.alias("text"), known_secrets(text).alias("known"))
-    secret = F.transform("known", lambda s: F.struct(F.regexp_extract(s["value"], r"([A-Za-z0-9+/_.=-]+)$", 1).alias("token"), F.lit(True).alias("is_random")))
-    ordinary = F.transform(
-        F.filter(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{12,}"), F.lit(0)), lambda w: ~w.rlike("[0-9]")),
-        lambda w: F.struct(w.alias("token"), F.lit(False).alias("is_random")),
-    )
-    return sampled.select(F.explode(F.concat(secret, ordinary)).alias("t")).select("t.*")
+    secret = docs.select(F.explode(known_secrets(text)).alias("s"))
+    secret = secret.select(F.regexp_extract("s.value", r"([A-Za-z0-9+/_.=-]+)$", 1).alias("token"), F.lit(True).alias("is_random"))
+    for pattern, _ in FORMATS.values():
+        text = F.regexp_replace(text, pattern, " ")
+    ordinary = docs.where(share).select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("token"))
+    return secret.unionByName(ordinary.withColumn("is_random", F.lit(False)))
+
+
+def digits_alike(token: Column) -> Column:
+    """The token with 0 for every digit: which digit it is tells nothing."""
+    return F.translate(token, "123456789", "000000000")
 
 
 def fit_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of neighbouring printable characters.
 
     ``samples`` holds ``token`` and ``is_random``. Where a character was seldom
-    seen, what follows it is judged by how common that is on its own. Without
-    random or without ordinary samples no token is reported.
+    seen, random strings are taken to go on with any of the ``RANDOM_LETTERS``
+    alike, and ordinary ones by how common a character is on its own. Random
+    strings are therefore known without a sample of them.
     """
     pairs = (
         samples.where(F.length("token") > 1)
+        .select("is_random", digits_alike(F.col("token")).alias("token"))
         .select("is_random", F.explode(F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))).alias("pair"))
         .where(F.col("pair").rlike("^[ -~]{2}$"))
         .groupBy("is_random", "pair")
@@ -117,29 +127,27 @@ def fit_models(samples: DataFrame) -> list[float]:
         .collect()  # at most 2 x 95 x 95 rows
     )
     letters = [chr(i) for i in range(32, 127)]
-    if len({r.is_random for r in pairs}) < 2:
-        return [0.0] * len(letters) ** 2
+    random, ordinary = ({r.pair: r["count"] for r in pairs if r.is_random == kind} for kind in (True, False))
+    follows = Counter()
+    for pair, n in ordinary.items():
+        follows[pair[1]] += n
+    seen = sum(follows.values()) + len(letters)
+    alike = {c: (10 if c == "0" else 1) / len(RANDOM_LETTERS) for c in letters}
+    usual = {c: (follows[c] + 1) / seen for c in letters}
     chances = []
-    for kind in (True, False):
-        counts = {r.pair: r["count"] for r in pairs if r.is_random == kind}
-        before, after = Counter(), Counter()
+    for counts, expected in ((random, alike), (ordinary, usual)):
+        before = Counter()
         for pair, n in counts.items():
             before[pair[0]] += n
-            after[pair[1]] += n
-        total = sum(after.values()) + len(letters)
-        chances.append(
-            {
-                a + b: (counts.get(a + b, 0) + BACKOFF * (after[b] + 1) / total) / (before[a] + BACKOFF)
-                for a in letters
-                for b in letters
-            }
-        )
-    return [log(chances[0][pair] / chances[1][pair]) for pair in chances[0]]
+        chances.append({a + b: (counts.get(a + b, 0) + BACKOFF * expected[b]) / (before[a] + BACKOFF) for a in letters for b in letters})
+    # Both kinds of strings are joined up by other characters, which tell nothing.
+    return [log(chances[0][pair] / chances[1][pair]) if pair.isalnum() else 0.0 for pair in chances[0]]
 
 
 def random_ratio(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per pair of characters of an ASCII token."""
     table = F.from_json(F.lit(str([round(r, 4) for r in ratios])), "array<double>")
+    token = digits_alike(token)
     total = F.aggregate(
         F.sequence(F.lit(1), F.length(token) - 1),
         F.lit(0.0),

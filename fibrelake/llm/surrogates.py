@@ -18,6 +18,7 @@ checks this on a result.
 from __future__ import annotations
 
 import re
+import secrets
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -111,7 +112,7 @@ def _check_digit(digits: list[str]) -> int:
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of one entity; a card number keeps a right check digit right."""
     if kind == "person":
-        return re.sub(_WORD, lambda m: _replaced("person", m.group(), key), value)
+        return re.sub(_WORD, lambda m: _new_name(m.group(), key), value)
     if kind == "ip":
         octets = value.split(".")
         # Addresses of hosts and all others have first octets of their own.
@@ -129,6 +130,13 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _replaced(kind, value, key)
 
 
+def _new_name(word: str, key: bytes) -> str:
+    """The surrogate of a name's word; in capitals it is that of the usual spelling, in capitals."""
+    if len(word) > 2 and word.isupper():
+        return _replaced("person", word.capitalize(), key).upper()
+    return _replaced("person", word, key)
+
+
 def _replaced(kind: str, value: str, key: bytes) -> str:
     chars = list(value)
     until = len(chars)
@@ -168,7 +176,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
     """The text with every entity replaced, and ``(kind, start, stop, value, surrogate)`` of each.
 
     The words of a name found after a form of address are replaced wherever
-    they stand in the text, before or after it. Inflected forms are other words,
+    they stand in the text, before or after it, in capitals too. Inflected forms are other words,
     and names that are also function words are only replaced after a title.
     """
     if not _HINT.search(text):
@@ -176,6 +184,7 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, int, i
     entities = [(m.lastgroup, *m.span(m.lastgroup)) for m in ENTITY.finditer(text)]
     names = {w for kind, start, stop in entities if kind == "person" for w in re.findall(_WORD, text[start:stop])}
     names = {w for w in names - _COMMON if len(w) > 1 and w[0].isupper()}
+    names |= {w.upper() for w in names if len(w) > 2}
     if names:
         entities = _with_mentions(text, entities, names)
     out, found, at = [], [], 0
@@ -221,12 +230,18 @@ def surrogate_collisions(entities: DataFrame) -> DataFrame:
     )
 
 
-def run_surrogates(spark: SparkSession, data_dir: str, key: str = "set a secret of your own") -> DataFrame:
+def new_key() -> str:
+    """A secret nobody keeps: surrogates made with it cannot be traced back."""
+    return secrets.token_hex(24)
+
+
+def run_surrogates(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Rewrite every document with surrogates for its personal data.
 
+    Without a key of the caller's, each run draws a new one.
     The result does not hold the original values, only where they were.
     """
-    docs = read_documents(spark, data_dir).select("doc_id", with_surrogates("text", key).alias("new"))
+    docs = read_documents(spark, data_dir).select("doc_id", with_surrogates("text", key or new_key()).alias("new"))
     return docs.select(
         "doc_id",
         "new.text",

@@ -67,3 +67,11 @@ def test_column_and_collision_check(spark):
     assert surrogate_collisions(entities).count() == 0
     clash = spark.createDataFrame([("ssn", "a", "x"), ("ssn", "b", "x")], "kind string, value string, surrogate string")
     assert surrogate_collisions(clash).count() == 1
+
+
+def test_names_in_capitals_follow_their_usual_spelling():
+    # A made-up person.
+    text, found = replace_entities("Dr Anna Weber wrote. WEBER said so, Weber agreed.", b"key")
+    assert "eber" not in text.lower()
+    new = {value: surrogate for _, _, _, value, surrogate in found}
+    assert new["WEBER"] == new["Weber"].upper()
