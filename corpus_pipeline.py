@@ -13,7 +13,7 @@ from fibrelake.llm.line_quality import ACCEPT_SCORE, fit_line_model, held_out, q
 from fibrelake.llm.mixing import mix_sources
 from fibrelake.llm.near_duplicates import keep_one_of_each
 from fibrelake.llm.packing import pack_documents, summarise_pieces
-from fibrelake.llm.surrogates import with_surrogates
+from fibrelake.llm.surrogates import new_key, with_surrogates
 from fibrelake.llm.tables import read_documents, stored
 
 
@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents with surrogates for personal data, and their new lengths."""
-    text = with_surrogates("text", "set a secret of your own")["text"]
+    text = with_surrogates("text", new_key())["text"]
     columns = docs.columns
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
