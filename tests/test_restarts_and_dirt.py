@@ -52,6 +52,17 @@ def test_statements_that_write_are_refused(spark):
         assert is_read_only(spark, good)
 
 
+def test_calls_of_java_methods_are_found_wherever_they_stand(spark):
+    call = "('java.lang.System', 'nanoTime')"
+    for bad in (
+        f"SELECT '/*', java_method{call}, '*/'", f"SELECT `reflect` /* a */ -- b\n {call}", f"SELECT '--', try_reflect {call}",
+        f"SELECT IDENTIFIER('ref' || 'lect'){call}",
+    ):
+        assert not is_read_only(spark, bad)
+    for good in ("SELECT 'reflect' AS x", "SELECT 1 AS reflect", "SELECT 'a -- b', '/* c'"):
+        assert is_read_only(spark, good)
+
+
 def test_deeply_nested_bodies_are_not_requests(spark):
     body = '{"sql": "SELECT 1", "x": ' + "[" * 200_000 + "]" * 200_000 + "}"
     rows = spark.createDataFrame([(1, "POST", "/query", body), (2, "POST", "/query", '{"sql": "SELECT 1"}')], "request_id int, method string, path string, body string")
