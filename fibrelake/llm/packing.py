@@ -2,7 +2,8 @@
 
 Cuts between sequences fall at ends of documents or sentences. Dynamic
 programming picks those that minimise padding plus a penalty for every cut
-inside a document. A sequence that ends at a boundary can begin at any earlier
+inside a document. Only a sentence longer than a whole sequence is cut inside.
+A sequence that ends at a boundary can begin at any earlier
 boundary within its length, so the best beginning is the minimum of a sliding
 window, kept in a monotone queue.
 """
@@ -26,8 +27,8 @@ END_OF_DOCUMENT = 1
 # Penalties of a cut, in padding tokens it may save.
 SENTENCE_PENALTY = 2
 BROKEN_SENTENCE_PENALTY = 8
-# Sentences longer than this may also be cut every so many tokens.
-LONGEST_SENTENCE = 48
+# Sentences that fit no sequence may be cut every so many tokens.
+BROKEN_SENTENCE_STEP = 32
 # Cuts are chosen over portions of about this many tokens at a time; what
 # follows a portion's last cut goes on into the next.
 PORTION_TOKENS = 1 << 20
@@ -36,7 +37,7 @@ PORTION_TOKENS = 1 << 20
 def choose_cuts(ends: list[int], penalties: list[int], limit: int, final: bool) -> list[int]:
     """The cheapest cuts of a run of tokens into sequences of at most ``limit``.
 
-    ``ends`` are the allowed cuts, ascending and less than ``limit`` apart,
+    ``ends`` are the allowed cuts, ascending and at most ``limit`` apart,
     the last being the end of the run. Unless ``final``, the tokens after the
     last cut stay for the next run.
     """
@@ -63,19 +64,21 @@ def choose_cuts(ends: list[int], penalties: list[int], limit: int, final: bool)
     return cuts[::-1]
 
 
-def _boundaries(ids: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def boundaries(ids: np.ndarray, ends_sentence: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Allowed cuts within one document's tokens, and the penalty of each."""
     cuts = np.flatnonzero(ends_sentence[ids[:-1]]) + 1
-    cuts = np.append(cuts[cuts < len(ids)], len(ids))
+    # A marker of the document's end that follows a sentence stays with it.
+    cuts = np.append(cuts[cuts < len(ids) - 1], len(ids))
     penalty = np.full(len(cuts), SENTENCE_PENALTY)
     penalty[-1] = 0
-    gaps = np.diff(cuts, prepend=0)
-    if gaps.max() > LONGEST_SENTENCE:
-        extra = [np.arange(e - g + LONGEST_SENTENCE, e, LONGEST_SENTENCE) for e, g in zip(cuts, gaps) if g > LONGEST_SENTENCE]
-        cuts = np.concatenate([cuts, *extra])
-        penalty = np.concatenate([penalty, np.full(len(cuts) - len(penalty), BROKEN_SENTENCE_PENALTY)])
-        order = np.argsort(cuts)
-        cuts, penalty = cuts[order], penalty[order]
+    lengths = np.diff(cuts, prepend=0)
+    long = lengths > limit
+    if long.any():
+        step = min(BROKEN_SENTENCE_STEP, limit)
+        inside = np.concatenate([np.arange(end - length + step, end, step) for end, length in zip(cuts[long], lengths[long])])
+        order = np.argsort(np.concatenate([cuts, inside]))
+        penalty = np.concatenate([penalty, np.full(len(inside), BROKEN_SENTENCE_PENALTY)])[order]
+        cuts = np.concatenate([cuts, inside])[order]
     return cuts, penalty
 
 
@@ -90,7 +93,7 @@ class _Packer:
         self.tokens = 0
 
     def add(self, doc_id, ids: np.ndarray, ends_sentence: np.ndarray) -> None:
-        cuts, penalty = _boundaries(ids, ends_sentence)
+        cuts, penalty = boundaries(ids, ends_sentence, self.limit)
         self.open.append((doc_id, len(ids), 0, ids))
         self.cuts.append(cuts + self.tokens)
         self.penalties.append(penalty)

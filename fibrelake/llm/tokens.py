@@ -16,6 +16,8 @@ import numpy as np
 # How byte-level vocabularies of this family cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?…。")
+
 # Its id follows those of the rank file.
 END_OF_TEXT = "<|endoftext|>"
 
@@ -40,10 +42,10 @@ class BytePairs:
         self._encoding = tiktoken.Encoding(
             "byte-pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: end_of_text}
         )
-        # Whether a token ends with a full stop, exclamation or question mark, holds a line end or ends a text.
+        # Whether a token ends a sentence, closing quotes and brackets included, holds a line end or ends a text.
         self.ends_sentence = np.zeros(end_of_text + 1, dtype=bool)
         self.ends_sentence[end_of_text] = True
-        self.ends_sentence[[i for t, i in ranks.items() if t.endswith((b".", b"!", b"?")) or b"\n" in t]] = True
+        self.ends_sentence[[i for t, i in ranks.items() if t.rstrip(b"\"')]").endswith(SENTENCE_ENDS) or b"\n" in t]] = True
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
