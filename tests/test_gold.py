@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fibrelake.operators.relational import COPIES
 from fibrelake.plans import gold
 from fibrelake.plans.expected_sql import with_gold
+from fibrelake.sources.tables import read_counted, read_table
 from tests.compare import assert_same, duck_rows
 
 CASES = {
@@ -116,3 +118,10 @@ def test_built_lake_follows_its_source(spark, odd, tmp_path):
     assert gold.run_dim_geo(spark, str(tmp_path)).count() == 1
     one.withColumn("municipio", F.lit("Outro")).write.mode("append").parquet(source)
     assert gold.run_dim_geo(spark, str(tmp_path)).count() == 2
+
+
+def test_repeated_fact_rows_are_stored_once(spark, odd):
+    path = gold.gold_lake(spark, odd).gold_table("fato_acessos")
+    stored, fact = read_counted(spark, path), read_table(spark, path)
+    assert fact.columns == [c for c in stored.columns if c != COPIES]
+    assert stored.count() < fact.count() == stored.agg(F.sum(COPIES)).first()[0]
