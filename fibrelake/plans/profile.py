@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fibrelake.operators.relational import top_k_per_group
+from fibrelake.operators.relational import COPIES, top_k_per_group
 from fibrelake.plans.broadband import GOLD_TABLES
-from fibrelake.plans.gold import gold_table
+from fibrelake.plans.gold import gold_lake
+from fibrelake.sources.tables import read_counted
 
 
 def column_profile(table: DataFrame, k: int = 10) -> DataFrame:
@@ -24,10 +25,13 @@ def column_profile(table: DataFrame, k: int = 10) -> DataFrame:
 
     Floating-point columns have no count of distinct values. ``common_values``
     holds the ``k`` texts found on most rows, ties in code-point order, and is
-    NULL for numbers. ``table`` has string and numeric columns.
+    NULL for numbers. ``table`` has string and numeric columns; a column
+    ``COPIES`` is no column of the table but says how often a row occurs.
     """
+    fields = [f for f in table.schema if f.name != COPIES]
+    copies = F.sum(COPIES) if COPIES in table.columns else F.count(F.lit(1))
     cells = []
-    for position, field in enumerate(table.schema, start=1):
+    for position, field in enumerate(fields, start=1):
         is_text = isinstance(field.dataType, T.StringType)
         is_float = isinstance(field.dataType, (T.FloatType, T.DoubleType))
         value = F.col(f"`{field.name}`")
@@ -39,8 +43,8 @@ def column_profile(table: DataFrame, k: int = 10) -> DataFrame:
                 (F.lit(None) if is_text else value).cast("double").alias("number"),
             )
         )
-    quoted = [F.col(f"`{c}`") for c in table.columns]
-    rows = table.groupBy(*quoted).agg(F.count(F.lit(1)).alias("_n"))
+    quoted = [F.col(f"`{f.name}`") for f in fields]
+    rows = table.groupBy(*quoted).agg(copies.alias("_n"))
     counted = (
         rows.select("_n", F.explode(F.array(*cells)).alias("_cell"))
         .select("_n", "_cell.*")
@@ -54,7 +58,7 @@ def column_profile(table: DataFrame, k: int = 10) -> DataFrame:
         F.min("least").alias("min_number"),
         F.max("most").alias("max_number"),
     )
-    texts = [i for i, f in enumerate(table.schema, start=1) if isinstance(f.dataType, T.StringType)]
+    texts = [i for i, f in enumerate(fields, start=1) if isinstance(f.dataType, T.StringType)]
     usual = (
         top_k_per_group(
             counted.where(F.col("position").isin(texts) & F.col("value").isNotNull()),
@@ -66,7 +70,7 @@ def column_profile(table: DataFrame, k: int = 10) -> DataFrame:
     columns = table.sparkSession.createDataFrame(
         [
             (f.name, i, f.dataType.simpleString(), i in texts, isinstance(f.dataType, (T.FloatType, T.DoubleType)))
-            for i, f in enumerate(table.schema, start=1)
+            for i, f in enumerate(fields, start=1)
         ],
         "column_name string, position int, data_type string, is_text boolean, is_float boolean",
     )
@@ -86,8 +90,9 @@ def column_profile(table: DataFrame, k: int = 10) -> DataFrame:
 
 def run_gold_column_profile(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Profile every column of the four dimensions and the fact."""
+    lake = gold_lake(spark, data_dir)
     parts = [
-        column_profile(gold_table(spark, data_dir, name), k).select(F.lit(name).alias("table_name"), "*")
+        column_profile(read_counted(spark, lake.gold_table(name)), k).select(F.lit(name).alias("table_name"), "*")
         for name in GOLD_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
