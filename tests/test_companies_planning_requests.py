@@ -149,3 +149,20 @@ def test_replay_reads_statements_in_pages_and_counts_large_results(spark, tmp_pa
     assert out[0].result_checksum == out[2].result_checksum
     none = requests.api_request_replay(spark, log.where("request_id < 0"), str(tmp_path))
     assert none.count() == 0
+
+
+def test_replay_runs_statements_that_mean_the_same_once(spark, tmp_path, monkeypatch):
+    # Made-up requests; the first three differ in spacing and comments only, the fourth fails as it runs.
+    bodies = ["SELECT id FROM range(7)", " select id from range(7) ;", "SELECT id FROM range(7) /* pad */",
+              "SELECT raise_error('no')", "SELECT id FROM range(3)"]
+    log = spark.createDataFrame(
+        [(i, "POST", "/query", json.dumps({"sql": b})) for i, b in enumerate(bodies)],
+        "request_id long, method string, path string, body string",
+    )
+    ran, outcome = [], requests._outcome
+    monkeypatch.setattr(requests, "_outcome", lambda result, number=0: ran.append(result.columns) or outcome(result, number))
+    out = requests.api_request_replay(spark, log.where("request_id != 3"), str(tmp_path)).orderBy("request_id").collect()
+    assert [(r.status, r.result_rows) for r in out] == [("ok", 7)] * 3 + [("ok", 3)]
+    assert len(ran) == 2
+    out = requests.api_request_replay(spark, log, str(tmp_path)).orderBy("request_id").collect()
+    assert [(r.status, r.result_rows) for r in out] == [("ok", 7)] * 3 + [("error", None), ("ok", 3)]
