@@ -125,3 +125,8 @@ def test_repeated_fact_rows_are_stored_once(spark, odd):
     stored, fact = read_counted(spark, path), read_table(spark, path)
     assert fact.columns == [c for c in stored.columns if c != COPIES]
     assert stored.count() < fact.count() == stored.agg(F.sum(COPIES)).first()[0]
+
+
+def test_top_fact_rows_repeats_only_the_first_stored_rows(spark, odd):
+    plan = gold.run_top_fact_rows(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate") < plan.rindex("LocalLimit")
