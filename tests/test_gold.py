@@ -130,3 +130,9 @@ def test_repeated_fact_rows_are_stored_once(spark, odd):
 def test_top_fact_rows_repeats_only_the_first_stored_rows(spark, odd):
     plan = gold.run_top_fact_rows(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Generate") < plan.rindex("LocalLimit")
+
+
+@pytest.mark.parametrize("name", ["region_quarter_totals"])
+def test_totals_weigh_stored_rows_instead_of_repeating_them(spark, odd, name):
+    plan = getattr(gold, f"run_{name}")(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_copies" in plan and "Generate" not in plan
