@@ -132,7 +132,7 @@ def test_top_fact_rows_repeats_only_the_first_stored_rows(spark, odd):
     assert plan.rindex("Generate") < plan.rindex("LocalLimit")
 
 
-@pytest.mark.parametrize("name", ["region_quarter_totals", "person_type_rollup"])
+@pytest.mark.parametrize("name", ["region_quarter_totals", "person_type_rollup", "region_technology_cube"])
 def test_totals_weigh_stored_rows_instead_of_repeating_them(spark, odd, name):
     plan = getattr(gold, f"run_{name}")(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert "_copies" in plan and "Generate" not in plan
