@@ -3,9 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fibrelake.functions.parsing import parse_decimal_comma
-from fibrelake.plans import companies, incremental
+from fibrelake.plans import audits, companies, incremental
 from fibrelake.plans.broadband import FATO_ACESSOS, silver_current
 from fibrelake.plans.requests import is_read_only, query_request_parse
 from fibrelake.sources.csv import HeaderCollisionError, normalise_columns, read_delimited
@@ -109,6 +110,22 @@ def test_history_keeps_companies_that_new_landings_do_not_touch(spark):
     }
 
 
+def test_merged_files_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def noting(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    rows = landed(spark, [(f, OLD, "1", "p", n) for n in "123" for f in "ab"])
+    assert audits.merge_landings(spark, rows, str(tmp_path / "silver")) == 2
+    assert min(seen) > 1 and int(spark.conf.get(setting)) == 0
+    found = audits.read_merged_silver(spark, str(tmp_path / "silver")).select("source_file", "acessos").collect()
+    assert sorted(map(tuple, found)) == [(f, n) for f in "ab" for n in (1, 2, 3)]
+
+
 @pytest.mark.parametrize("stop_at", [1, 6, 15])
 def test_refresh_survives_a_stop_inside_a_landing(spark, tmp_path, monkeypatch, stop_at):
     rows = landed(spark, [("a", OLD, "1", "p", "5"), ("a", OLD, "2", "p", "6"), ("b", NEW, "2", "q", "7"), ("b", NEW, "3", "p", "8")])
