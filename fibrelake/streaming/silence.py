@@ -21,12 +21,16 @@ def last_reports(rows: DataFrame) -> DataFrame:
     Months after that of the landing are errors and do not count.
     """
     month = F.col("ano") * 12 + F.col("mes") - 1
-    pairs = in_calendar(silver(rows)).where(month <= F.year("loaded_at") * 12 + F.month("loaded_at") - 1).select(
+    reported = in_calendar(silver(rows)).where(month <= F.year("loaded_at") * 12 + F.month("loaded_at") - 1)
+    # Grouped as written first, so that each spelling of a pair is cleaned once and not in every row.
+    # Rows whose cleaned provider or municipality would be empty are known without cleaning.
+    named = reported.where("cnpj rlike '[0-9]' and codigo_ibge not in ('', '.0')")
+    pairs = named.groupBy("cnpj", "codigo_ibge").agg(F.max(month).alias("last")).select(
         F.regexp_replace("cnpj", "[^0-9]", "").alias("provider"),
         F.regexp_replace("codigo_ibge", r"\.0$", "").alias("municipality"),
-        month.alias("last"),
+        "last",
     )
-    return pairs.where("provider != '' and municipality != ''").groupBy(*PAIR).agg(F.max("last").alias("last"))
+    return pairs.groupBy(*PAIR).agg(F.max("last").alias("last"))
 
 
 def watch_landings(batch: DataFrame, folder: str, wait: int = WAIT_MONTHS) -> None:
